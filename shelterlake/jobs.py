@@ -23,7 +23,7 @@ from shelterlake.operators import approx, dedup, history, marts, options, profil
 from shelterlake.operators import training_data, warehouse
 from shelterlake.plans.warehouse_build import build_star_schema as publish_star_schema
 from shelterlake.plans.warehouse_build import build_warehouse as run_build
-from shelterlake.session import checkpoint_path, table_path
+from shelterlake.session import checkpoint_path, checkpoint_root, table_path
 from shelterlake.sources.exports import load_raw_export, read_export
 from shelterlake.sources.layers import jdbc_round_trip
 from shelterlake.streaming import jobs as streams
@@ -55,6 +55,12 @@ def training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_data.training_dataset(staged(spark, data_dir))
 
 
+def training_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table checkpointed to the shared folder, for jobs that read it many times."""
+    checkpoint_root(spark)
+    return training(spark, data_dir).checkpoint(eager=True)
+
+
 def _digest(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
@@ -277,10 +283,10 @@ def breed_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_color(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelterlake.functions.taxonomy import normalize_color as rule
+    from shelterlake.functions.taxonomy import add_color_family
 
     colors = training_data.training_cohort(staged(spark, data_dir)).select("color").distinct()
-    return colors.select("color", rule(F.col("color")).alias("color_primary"))
+    return add_color_family(colors, "color", "color_primary")
 
 
 def display_breed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +357,7 @@ def classifiers(spark: SparkSession, data_dir: str, params: train.BoostingParams
     names = [f"adoption_within_{w}_days" for w in training_data.HORIZONS]
     results_path = os.path.join(mdir, "adoption_classifier_results")
     if not train.models_exist(spark, mdir, names + ["adoption_classifier_results"]):
-        t = training(spark, data_dir)
+        t = training_stored(spark, data_dir)
         results, _ = train.train_adoption_classifiers(t, mdir, params)
         train.write_metrics_csv(results, results_path)
         spark.createDataFrame([("done",)], "state string").write.mode("overwrite").json(
@@ -368,7 +374,7 @@ def regressor(spark: SparkSession, data_dir: str, params: train.BoostingParams =
     mdir = model_dir(spark, data_dir)
     metrics_path = os.path.join(mdir, "days_regressor_metrics")
     if not train.models_exist(spark, mdir, ["days_to_adoption", "days_regressor_metrics"]):
-        metrics, _ = train.train_days_regressor(training(spark, data_dir), mdir, params)
+        metrics, _ = train.train_days_regressor(training_stored(spark, data_dir), mdir, params)
         metrics.coalesce(1).write.mode("overwrite").parquet(os.path.join(metrics_path, "data"))
         spark.createDataFrame([("done",)], "state string").write.mode("overwrite").json(
             os.path.join(metrics_path, "metadata")
@@ -390,7 +396,7 @@ def predict_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = training(spark, data_dir)
+    t = training_stored(spark, data_dir)
     parts = []
     for w in training_data.HORIZONS:
         label = training_data.label_name(w)
@@ -417,7 +423,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _horizon_test_scores(spark: SparkSession, data_dir: str, window: int) -> DataFrame:
     """Test part of one horizon, scored by that horizon's saved classifier."""
-    t = training(spark, data_dir)
+    t = training_stored(spark, data_dir)
     label = training_data.label_name(window)
     s = splits.assign_split(t.select("source_row_id", label), "source_row_id", label)
     test = t.join(s.where(F.col("split") == "test").select("source_row_id"), "source_row_id")
@@ -538,11 +544,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breed_group_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving-side breed group of each distinct (species, breed) among form submissions."""
-    from shelterlake.functions.taxonomy import breed_group_serving as rule
+    from shelterlake.functions.taxonomy import add_breed_group_serving
 
     forms = read_export(spark, table_path(data_dir, "intake_forms"))
-    return (
-        forms.groupBy("animal_type", "breed")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("forms"))
-        .select("animal_type", "breed", rule(F.col("breed"), F.col("animal_type")).alias("breed_group"), "forms")
-    )
+    pairs = forms.groupBy("animal_type", "breed").agg(F.count(F.lit(1)).cast("bigint").alias("forms"))
+    return add_breed_group_serving(pairs).select("animal_type", "breed", "breed_group", "forms")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelterlake.functions.age import PUPPY_KITTEN_DAYS, SENIOR_DAYS
 from shelterlake.functions.numeric import ratio_half_up
-from shelterlake.functions.taxonomy import breed_group, is_mix, normalize_breed, normalize_color
+from shelterlake.functions.taxonomy import add_breed_group, add_color_family, is_mix, normalize_breed
 
 HORIZONS = (7, 14, 30, 60)
 
@@ -76,11 +76,10 @@ def model_features(rows: DataFrame) -> DataFrame:
     filled = rows.withColumns({c: F.coalesce(F.col(c), F.lit("Unknown")) for c in FILLED_CATEGORIES})
     # The standard breed gets its own projection so the group rules read it by name.
     with_breed = filled.withColumn("breed_clean", normalize_breed(F.col("breed")))
+    grouped = add_color_family(add_breed_group(with_breed, "breed_clean", "animal_type"), "color")
     month = F.col("intake_month")
-    return with_breed.withColumns(
+    return grouped.withColumns(
         {
-            "breed_group": breed_group(F.col("breed_clean"), F.col("animal_type")),
-            "color_primary": normalize_color(F.col("color")),
             "is_mix": is_mix(F.col("breed")),
             "has_name": F.coalesce(F.col("has_name"), F.lit(False)).cast("int"),
             "intake_is_weekend": F.coalesce(F.col("intake_is_weekend"), F.lit(False)).cast("int"),
