@@ -10,27 +10,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: ``yyyy-MM-dd HH:mm:ss`` and ``MM/dd/yyyy hh:mm:ss AM``.
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _US = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AP]M)$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
-
-
 def parse_timestamp(c: Column) -> Column:
-    """Parse export text as ``timestamp_ntz``; anything else, including impossible dates, is NULL."""
-    iso = F.try_make_timestamp_ntz(
-        _part(c, _ISO, 1), _part(c, _ISO, 2), _part(c, _ISO, 3),
-        _part(c, _ISO, 4), _part(c, _ISO, 5), _part(c, _ISO, 6),
-    )
-    h12 = _part(c, _US, 4)
-    hour = (h12 % 12) + F.when(F.regexp_extract(c, _US, 7) == "PM", 12).otherwise(0)
-    us = F.try_make_timestamp_ntz(
-        _part(c, _US, 3), _part(c, _US, 1), _part(c, _US, 2),
-        F.when(h12.between(1, 12), hour), _part(c, _US, 5), _part(c, _US, 6),
-    )
-    return F.when(c.rlike(_ISO), iso).when(c.rlike(_US), us)
+    """Parse export text as ``timestamp_ntz``; anything else, including impossible dates, is NULL.
+
+    A strict pattern picks the layout; the text is then cast, which checks the
+    calendar (NULL for 30 February). The 12-hour layout is rewritten to the
+    24-hour one with its hour kept, cast, and moved by the AM/PM shift.
+    """
+    iso = F.when(c.rlike(_ISO), c.try_cast("timestamp_ntz"))
+    hour12 = F.substring(c, 12, 2).try_cast("int")
+    as_iso = F.regexp_replace(c, _US, "$3-$1-$2 $4:$5:$6").try_cast("timestamp_ntz")
+    pm = F.substring(c, 21, 2) == "PM"
+    shift = F.when(pm & (hour12 != 12), 12).when(~pm & (hour12 == 12), -12).otherwise(0)
+    us = F.when(c.rlike(_US) & hour12.between(1, 12), as_iso + F.make_interval(hours=shift))
+    return F.coalesce(iso, us)
 
 
 def date_parts(ts: Column, prefix: str) -> list[Column]:

@@ -39,6 +39,13 @@ MISSING_TOKENS = (
 # which general-purpose string trimming also treats as white space.
 _EDGE_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
+# The same characters listed one by one, for a cheap test of the two ends.
+WHITESPACE_CHARS = (
+    "\t", "\n", "\x0b", "\x0c", "\r", "\x1c", "\x1d", "\x1e", "\x1f", " ", "\x85", "\xa0", "\u1680",
+    *[chr(c) for c in range(0x2000, 0x200B)],
+    "\u2028", "\u2029", "\u202f", "\u205f", "\u3000",
+)
+
 # A private-use character marks word starts while title-casing; it is
 # inserted and removed again inside one expression.
 _WORD_MARK = "\ue000 "
@@ -56,8 +63,13 @@ def null_missing_tokens(c: Column) -> Column:
 
 
 def strip_text(c: Column) -> Column:
-    """Remove Unicode white space at both ends."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove Unicode white space at both ends.
+
+    Most values have none, so the regular expression only runs when the first
+    or last character is white space.
+    """
+    edge = F.substring(c, 1, 1).isin(*WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(*WHITESPACE_CHARS)
+    return F.when(edge, F.regexp_replace(c, _EDGE_WS, "")).otherwise(c)
 
 
 def clean_text(c: Column) -> Column:
@@ -69,11 +81,12 @@ def title_case(c: Column) -> Column:
     """Upper-case each letter at the start or after a non-letter, lower-case the rest.
 
     ``initcap`` only starts words after a space, so a marker plus a space is put
-    before every letter that follows a non-letter, ``initcap`` capitalises it,
-    and the marker is removed again. ``Black/white`` becomes ``Black/White``.
+    before every letter that follows a character other than a letter or a
+    space, ``initcap`` capitalises it, and the marker is removed again.
+    ``Black/white`` becomes ``Black/White``.
     """
-    marked = F.regexp_replace(F.lower(c), r"(?<=\P{L})(?=\p{L})", _WORD_MARK)
-    return F.regexp_replace(F.initcap(marked), _WORD_MARK, "")
+    marked = F.regexp_replace(F.lower(c), r"([^\p{L} ])(\p{L})", "$1" + _WORD_MARK + "$2")
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit(""))
 
 
 def collapse_spaces(c: Column) -> Column:

@@ -55,6 +55,12 @@ def training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_data.training_dataset(staged(spark, data_dir))
 
 
+def staged_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging checkpointed to the shared folder, for jobs that read it several times."""
+    checkpoint_root(spark)
+    return staged(spark, data_dir).checkpoint(eager=True)
+
+
 def training_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table checkpointed to the shared folder, for jobs that read it many times."""
     checkpoint_root(spark)
@@ -70,7 +76,7 @@ def _data_key(data_dir: str) -> str:
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    s = staged(spark, data_dir)
+    s = staged_stored(spark, data_dir)
     animal, breed, time = warehouse.dim_animal(s), warehouse.dim_breed(s), warehouse.dim_time(s)
     fact = warehouse.fact_pet_outcomes(s, animal, breed, time)
     return {"dim_animal": animal, "dim_breed": breed, "dim_time": time, "fact_pet_outcomes": fact}
@@ -185,7 +191,7 @@ def _warehouse_location(spark: SparkSession) -> str:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_star_schema(spark, staged(spark, data_dir), _warehouse_location(spark))["fact_pet_outcomes"]
+    return publish_star_schema(spark, staged_stored(spark, data_dir), _warehouse_location(spark))["fact_pet_outcomes"]
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Dense 1..N numbering of rows in the order of a numeric key, without a one-task window.
 
 The key range is cut into equal-width buckets whose number follows the row
-count. Each bucket is numbered by a window partitioned on the bucket; a small
+count (and is at least the default parallelism). Each bucket is numbered by a window partitioned on the bucket; a small
 table of bucket sizes (one row per bucket, bounded by the bucket count) gives
 each bucket its offset. Every step is a pure function of the data, so a
 recomputed task after an executor loss yields the same numbers.
@@ -38,7 +38,10 @@ def dense_positions(
         return df.withColumn(id_col, F.lit(None).cast("long"))
     lo = 0 if lo is None else lo
     hi = 0 if hi is None else hi
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    # At least one bucket per core so the numbering window and everything
+    # evaluated after it run in parallel; beyond that, one per rows_per_bucket.
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(1, min(n, max(math.ceil(n / rows_per_bucket), parallelism)))
     span = float(hi - lo + 1)
     key = F.col(order_col)
     bucket = (

@@ -3,9 +3,11 @@
 Dimensions are distinct values of staging columns, so their size is bounded by
 the vocabulary (species x sex x bucket, calendar dates, breed spellings), not
 by the number of stays. Their surrogate keys come from a window ordered over
-the whole dimension, which is one task over that bounded set. The fact joins
-each dimension by broadcast when the dimension is under a checked row limit
-and by a shuffle join otherwise.
+the whole dimension, which is one task over that bounded set. The animal and date
+dimensions are bounded by construction (species x sex spellings x five
+buckets; one row per calendar day) and are broadcast. The breed dimension
+follows free text, so its join is left to adaptive execution, which switches
+to a broadcast at run time only when the measured dimension is small.
 """
 
 from __future__ import annotations
@@ -13,10 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to the fact join.
-BROADCAST_DIM_ROWS = 2_000_000
-
-
 def _byte_order(name: str):
     # Strings compare by UTF-8 bytes in Spark by default; NULL sorts last.
     return F.col(name).asc_nulls_last()
@@ -63,11 +61,6 @@ def dim_time(staging: DataFrame) -> DataFrame:
     )
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_DIM_ROWS) -> DataFrame:
-    """Broadcast hint only when the table's row count is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 FACT_COLUMNS = (
     "source_row_id",
     "animal_key",
@@ -86,19 +79,16 @@ FACT_COLUMNS = (
 )
 
 
-def fact_pet_outcomes(
-    staging: DataFrame, animal: DataFrame, breed: DataFrame, time: DataFrame, check_sizes: bool = True
-) -> DataFrame:
+def fact_pet_outcomes(staging: DataFrame, animal: DataFrame, breed: DataFrame, time: DataFrame) -> DataFrame:
     """One row per staged row with surrogate keys from null-safe left joins."""
-    prep = maybe_broadcast if check_sizes else (lambda d: d)
-    a = prep(animal.select(
+    a = F.broadcast(animal.select(
         "animal_key",
         F.col("animal_type").alias("_a_type"),
         F.col("sex_upon_intake").alias("_a_sex"),
         F.col("age_bucket").alias("_a_bucket"),
     ))
-    b = prep(breed.select("breed_key", F.col("breed").alias("_b_breed")))
-    t = prep(time.select(
+    b = breed.select("breed_key", F.col("breed").alias("_b_breed"))
+    t = F.broadcast(time.select(
         "time_key",
         F.col("outcome_year").alias("_t_y"),
         F.col("outcome_month").alias("_t_m"),
