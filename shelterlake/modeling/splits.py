@@ -26,7 +26,7 @@ def split_key(id_col: Column, seed: int = SEED) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def test_quotas(label_counts: dict, test_fraction: float = TEST_FRACTION) -> dict:
+def holdout_quotas(label_counts: dict, test_fraction: float = TEST_FRACTION) -> dict:
     """Test rows per label: ceil(fraction * n) shared by largest remainder, ties to the smaller label."""
     n = sum(label_counts.values())
     total = math.ceil(test_fraction * n - 1e-9)
@@ -54,7 +54,7 @@ def assign_split(
         counts = {None: keyed.count()}
     else:
         counts = {r[0]: r[1] for r in keyed.groupBy(label_col).count().collect()}
-    quotas = test_quotas(counts, test_fraction)
+    quotas = holdout_quotas(counts, test_fraction)
     parts = []
     for label, quota in quotas.items():
         if label_col is None:
