@@ -52,7 +52,9 @@ def staged_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_data.training_dataset(staged(spark, data_dir))
+    """The training table, built from staging checkpointed once (its breed and colour
+    lookups read staging several times)."""
+    return training_data.training_dataset(staged_stored(spark, data_dir))
 
 
 def staged_stored(spark: SparkSession, data_dir: str) -> DataFrame:

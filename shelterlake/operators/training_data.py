@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelterlake.functions.age import PUPPY_KITTEN_DAYS, SENIOR_DAYS
 from shelterlake.functions.numeric import ratio_half_up
 from shelterlake.functions.taxonomy import add_breed_group, add_color_family, is_mix, normalize_breed
+from shelterlake.operators.lookup import with_lookup
 
 HORIZONS = (7, 14, 30, 60)
 
@@ -68,15 +69,24 @@ def training_cohort(staging: DataFrame) -> DataFrame:
     )
 
 
+def breed_rules(pairs: DataFrame) -> DataFrame:
+    """Standard breed and training breed group of distinct (breed, animal_type) pairs.
+
+    The standard breed gets its own projection so the group rules read it by name.
+    """
+    with_breed = pairs.withColumn("breed_clean", normalize_breed(F.col("breed")))
+    return add_breed_group(with_breed, "breed_clean", "animal_type")
+
+
 def model_features(rows: DataFrame) -> DataFrame:
     """Filled categories, standard breed, breed group, colour family and 0/1 flags.
 
-    Works on any staged rows; labels are not added here.
+    Works on any staged rows; labels are not added here. The breed and colour
+    rules run once per distinct value (see ``with_lookup``).
     """
     filled = rows.withColumns({c: F.coalesce(F.col(c), F.lit("Unknown")) for c in FILLED_CATEGORIES})
-    # The standard breed gets its own projection so the group rules read it by name.
-    with_breed = filled.withColumn("breed_clean", normalize_breed(F.col("breed")))
-    grouped = add_color_family(add_breed_group(with_breed, "breed_clean", "animal_type"), "color")
+    grouped = with_lookup(filled, ["breed", "animal_type"], breed_rules, ["breed_clean", "breed_group"])
+    grouped = with_lookup(grouped, ["color"], lambda d: add_color_family(d, "color"), ["color_primary"])
     month = F.col("intake_month")
     return grouped.withColumns(
         {
