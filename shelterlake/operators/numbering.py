@@ -1,7 +1,7 @@
 """Dense 1..N numbering of rows in the order of a numeric key, without a one-task window.
 
 The key range is cut into equal-width buckets whose number follows the row
-count (and is at least the default parallelism). Each bucket is numbered by a window partitioned on the bucket; a small
+count (and is at least four per core). Each bucket is numbered by a window partitioned on the bucket; a small
 table of bucket sizes (one row per bucket, bounded by the bucket count) gives
 each bucket its offset. Every step is a pure function of the data, so a
 recomputed task after an executor loss yields the same numbers.
@@ -38,10 +38,10 @@ def dense_positions(
         return df.withColumn(id_col, F.lit(None).cast("long"))
     lo = 0 if lo is None else lo
     hi = 0 if hi is None else hi
-    # At least one bucket per core so the numbering window and everything
+    # Several buckets per core so the numbering window and the row-level work
     # evaluated after it run in parallel; beyond that, one per rows_per_bucket.
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(1, min(n, max(math.ceil(n / rows_per_bucket), parallelism)))
+    buckets = max(1, min(n, max(math.ceil(n / rows_per_bucket), 4 * parallelism)))
     span = float(hi - lo + 1)
     key = F.col(order_col)
     bucket = (
@@ -51,6 +51,10 @@ def dense_positions(
     )
     tagged = df.withColumn("_bucket", bucket)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    # An explicit partition count keeps adaptive execution from merging the
+    # buckets into a few byte-sized partitions: the rows are small but the
+    # work done on them after numbering is not.
+    spread = tagged.repartition(buckets, "_bucket")
     offsets = sizes.select(
         "_bucket",
         (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
@@ -58,7 +62,7 @@ def dense_positions(
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(order_col).asc_nulls_last(), *tiebreak))
     # ``offsets`` has at most buckets + 1 rows, fixed above from the row count.
     return (
-        tagged.withColumn("_rn", within)
+        spread.withColumn("_rn", within)
         .join(F.broadcast(offsets), "_bucket")
         .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_bucket", "_rn", "_offset")
