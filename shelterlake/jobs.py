@@ -12,6 +12,7 @@ warehouse folder.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from shelterlake.streaming import jobs as streams
 # Bump when model training changes, so saved models are not reused.
 MODEL_VERSION = "1"
 
+log = logging.getLogger("shelterlake.jobs")
+
 
 # ---------------------------------------------------------------- inputs
 
@@ -105,7 +108,11 @@ def scope_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.quarantine_reasons(raw_stays(spark, data_dir), "row_order")
+    """Reasons per export line; the quarantined lines are also written to their own table folder."""
+    reasons = staging.quarantine_reasons(raw_stays(spark, data_dir), "row_order")
+    path = checkpoint_path(spark, "quarantine", _data_key(data_dir))
+    reasons.where("quarantined").write.mode("overwrite").parquet(path)
+    return reasons
 
 
 def parse_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +143,11 @@ def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_outcome_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging with each stay's latest outcome update applied; unmatched updates are logged."""
     updates = read_export(spark, table_path(data_dir, "outcome_updates"))
-    merged = staging.apply_outcome_updates(raw_stays(spark, data_dir), updates)
-    return staging.stage_pet_features(merged, "row_order")
+    raw = raw_stays(spark, data_dir)
+    log.info("outcome updates matching no stay: %s", staging.unmatched_updates(raw, updates).count())
+    return staging.stage_pet_features(staging.apply_outcome_updates(raw, updates), "row_order")
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,14 +323,20 @@ def export_dropdown_options(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = options.option_catalogue(training(spark, data_dir))
     path = checkpoint_path(spark, "exports", _data_key(data_dir), "dropdown_options")
     options.write_catalogue(catalogue, path)
-    return options.read_catalogue(spark, path)
+    back = options.read_catalogue(spark, path)
+    log.info("option list sizes: %s", options.catalogue_sizes(back).first().asDict())
+    return back
 
 
 # ---------------------------------------------------------------- exploration
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.table_profile(raw_stays(spark, data_dir))
+    """Column profile of the raw export; the first five lines are logged."""
+    raw = raw_stays(spark, data_dir)
+    for row in profiling.first_rows(raw).collect():
+        log.info("first lines: %s", row.asDict())
+    return profiling.table_profile(raw)
 
 
 def describe_adopted_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,8 +489,15 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.validate_requests(requests).select("request_id", "errors", "is_valid")
 
 
+def _write_rejected(spark: SparkSession, checked: DataFrame, id_col: str, name: str, data_dir: str) -> None:
+    path = checkpoint_path(spark, "rejected", _data_key(data_dir), name)
+    checked.where(~F.col("is_valid")).select(id_col, "errors").write.mode("overwrite").parquet(path)
+
+
 def score_adoption_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of valid requests; rejected requests and their reasons are written aside."""
     requests = read_export(spark, table_path(data_dir, "adoption_requests"))
+    _write_rejected(spark, scoring.validate_requests(requests), "request_id", "adoption_requests", data_dir)
     _, models = classifiers(spark, data_dir)
     return scoring.score_requests(requests, models)
 
@@ -485,7 +507,9 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_intake_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of accepted forms; rejected forms and their reasons are written aside."""
     requests = request_features(spark, data_dir)
+    _write_rejected(spark, scoring.validate_requests(requests, "form_id", dedupe=False), "form_id", "intake_forms", data_dir)
     _, models = classifiers(spark, data_dir)
     return scoring.score_requests(requests, models, id_col="form_id", dedupe=False)
 

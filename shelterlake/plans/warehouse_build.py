@@ -10,13 +10,17 @@ version in place. Rerunning replaces every table with identical rows.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelterlake.operators import marts, quality, staging, training_data, warehouse
+from shelterlake.operators import dedup, marts, quality, staging, training_data, warehouse
+from shelterlake.session import checkpoint_root
 from shelterlake.sources.layers import replace_table, repoint, write_versioned
 
+log = logging.getLogger("shelterlake.build")
+
 BUILD_TABLES = (
     ("raw", "raw_aac_intakes_outcomes"),
     ("staging", "pet_features"),
@@ -38,6 +42,8 @@ class StarSchemaKeyError(RuntimeError):
 class BuildReport:
     row_counts: dict = field(default_factory=dict)
     checks: list = field(default_factory=list)
+    audit: list = field(default_factory=list)
+    duplicates: dict = field(default_factory=dict)
     error: Exception | None = None
 
     def rows(self):
@@ -66,18 +72,43 @@ def build_star_schema(spark: SparkSession, staged: DataFrame, location: str) ->
     return written
 
 
-def build_warehouse(spark: SparkSession, raw: DataFrame, location: str) -> BuildReport:
-    """Run every build step in order, stopping at the first failure; returns what was written."""
+def stage_into_layer(spark: SparkSession, raw_t: DataFrame, report: BuildReport, dedupe: bool = False) -> DataFrame:
+    """Stage the stored raw table, record the species audit and duplicates, quarantine
+    out-of-scope lines, optionally drop exact duplicates, and replace the staging table."""
+    report.audit = staging.scope_filter_audit(raw_t).collect()
+    for r in report.audit:
+        log.info("species %s: %s lines, %s kept", r["animal_type"], r["rows_before"], r["rows_after"])
+    quarantined = staging.quarantine_reasons(raw_t, "row_order").where("quarantined")
+    replace_table(quarantined, "staging", "quarantined_lines")
+    staged = staging.stage_pet_features(raw_t)
+    stored = replace_table(staged, "staging", "pet_features_all")
+    report.duplicates = dedup.duplicate_count(stored).first().asDict()
+    log.info("staged rows %(staged_rows)s, surplus duplicate rows %(duplicate_rows)s", report.duplicates)
+    if dedupe:
+        kept = dedup.dedupe_keep_first(stored)
+        log.info("de-duplication removed %s rows", report.duplicates["duplicate_rows"])
+        return replace_table(kept, "staging", "pet_features")
+    return replace_table(stored, "staging", "pet_features")
+
+
+def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, dedupe: bool = False) -> BuildReport:
+    """Run every build step in order, stopping at the first failure; returns what was written.
+
+    De-duplication of staging is off by default so repeated events are kept.
+    """
     report = BuildReport()
     try:
         raw_t = replace_table(raw, "raw", "raw_aac_intakes_outcomes")
         report.row_counts["raw_aac_intakes_outcomes"] = raw_t.count()
+        log.info("raw export: %s rows, %s columns", report.row_counts["raw_aac_intakes_outcomes"], len(raw_t.columns))
 
-        staged = replace_table(staging.stage_pet_features(raw_t), "staging", "pet_features")
+        staged = stage_into_layer(spark, raw_t, report, dedupe)
         report.row_counts["pet_features"] = staged.count()
 
         checks = quality.validate_staging(staged).collect()
         report.checks = checks
+        totals = {"passed": sum(1 for c in checks if c["passed"]), "failed": sum(1 for c in checks if not c["passed"])}
+        log.info("quality checks: %(passed)s passed, %(failed)s failed", totals)
         quality.enforce(checks)
 
         star = build_star_schema(spark, staged, location)
@@ -96,3 +127,26 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str) -> Build
     except Exception as exc:  # the report records the failure; callers decide to re-raise
         report.error = exc
     return report
+
+
+def merge_outcome_updates(spark: SparkSession, updates: DataFrame) -> DataFrame:
+    """Fold outcome updates into the stored warehouse: keep every update seen so far,
+    re-stage the raw export with the latest update per stay, and replace staging.
+
+    Running it again with the same updates gives the same staging table. Returns
+    the updates that match no stay.
+    """
+    spark.sql("CREATE DATABASE IF NOT EXISTS `raw`")
+    raw_t = spark.table("`raw`.`raw_aac_intakes_outcomes`")
+    if spark.catalog.tableExists("raw.outcome_updates"):
+        known = spark.table("`raw`.`outcome_updates`")
+        updates = known.unionByName(updates).dropDuplicates(["update_id"])
+        # Materialise before replacing the table the union reads from.
+        checkpoint_root(spark)
+        updates = updates.checkpoint(eager=True)
+    stored = replace_table(updates, "raw", "outcome_updates")
+    merged = staging.apply_outcome_updates(raw_t, stored)
+    replace_table(staging.stage_pet_features(merged), "staging", "pet_features")
+    unmatched = staging.unmatched_updates(raw_t, stored)
+    log.info("outcome updates matching no stay: %s", unmatched.count())
+    return unmatched

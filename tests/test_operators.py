@@ -135,3 +135,21 @@ def test_union_keeps_every_row(spark, sf_small):
     counts = {r["source"]: r["count"] for r in both.groupBy("source").count().collect()}
     assert counts == {"current": jobs.staged(spark, sf_small).count(), "legacy": jobs.staged_legacy(spark, sf_small).count()}
     assert both.select("source", "source_row_id").distinct().count() == both.count()
+
+
+def test_warehouse_build_reports_and_stops_at_the_gate(spark, sf_small):
+    from shelterlake.plans.warehouse_build import build_warehouse, merge_outcome_updates
+
+    report = build_warehouse(spark, jobs.raw_stays(spark, sf_small), spark.conf.get("spark.sql.warehouse.dir") + "/v")
+    written = {name for _, name, done, _ in report.rows() if done}
+    failed = [c["check_name"] for c in report.checks if c["status"] == "FAIL"]
+    if failed:
+        assert written == {"raw_aac_intakes_outcomes", "pet_features"} and report.error is not None
+    else:
+        assert len(written) == 9
+    assert report.duplicates["staged_rows"] == report.row_counts["pet_features"]
+    updates = spark.read.parquet(f"{sf_small}/outcome_updates.parquet")
+    merge_outcome_updates(spark, updates)
+    first = spark.table("staging.pet_features").collect()
+    merge_outcome_updates(spark, updates)
+    assert Counter(map(tuple, spark.table("staging.pet_features").collect())) == Counter(map(tuple, first))
