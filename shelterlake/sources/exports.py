@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from shelterlake.functions.text import normalize_column_name, null_missing_tokens
@@ -61,11 +61,24 @@ def null_tokens(df: DataFrame) -> DataFrame:
     )
 
 
-def ingest_raw_export(df: DataFrame) -> DataFrame:
-    """Raw-layer table of an export: normalised headers, missing tokens as NULL, nothing else changed."""
-    return null_tokens(normalize_headers(df))
+def ingest_raw_export(df: DataFrame, types: StructType | None = None) -> DataFrame:
+    """Raw-layer table of an export: normalised headers, missing tokens as NULL, nothing else changed.
+
+    ``types`` optionally gives target types for text columns (as a CSV export
+    delivers them); values that do not convert become NULL instead of failing.
+    """
+    out = null_tokens(normalize_headers(df))
+    if types is None:
+        return out
+    wanted = {f.name: f.dataType for f in types.fields}
+    return out.select(
+        *[
+            F.col(c).try_cast(wanted[c]).alias(c) if c in wanted and not isinstance(wanted[c], StringType) else F.col(c)
+            for c in out.columns
+        ]
+    )
 
 
-def load_raw_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def load_raw_export(spark: SparkSession, path: str, fmt: str = "parquet", types: StructType | None = None) -> DataFrame:
     """Read and ingest one export."""
-    return ingest_raw_export(read_export(spark, path, fmt))
+    return ingest_raw_export(read_export(spark, path, fmt), types)

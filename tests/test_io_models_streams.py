@@ -119,3 +119,27 @@ def test_stream_outcome_summary_equals_batch_mart(spark, sf_small):
     lines = streams.read_stream(spark, os.path.join(folder, "parts"), schema, "*.parquet", files_per_batch=1)
     streams.start_outcome_summary(lines, sink, ckpt).awaitTermination()
     assert _rows(spark.read.parquet(sink)) == _rows(outcome_summary(jobs.staged(spark, sf_small)))
+
+
+def test_csv_export_ingests_like_parquet(spark, odd_dir):
+    from shelterlake.sources.exports import load_raw_export
+
+    parquet = jobs.raw_stays(spark, odd_dir)
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "export_csv")
+    # Write text with an explicit empty marker so NULL and empty text stay apart.
+    spark.read.parquet(f"{odd_dir}/shelter_stays.parquet").write.option("header", True).option(
+        "escape", '"').option("nullValue", None).option("emptyValue", "").csv(folder)
+    csv = load_raw_export(spark, folder, "csv", types=parquet.schema)
+    assert csv.columns == parquet.columns
+    assert csv.count() == parquet.count()
+    numeric = [f.name for f in parquet.schema.fields if f.dataType.simpleString() in ("bigint", "int")]
+    assert _rows(csv.select(*numeric)) == _rows(parquet.select(*numeric))
+
+
+def test_missing_export_fails(spark):
+    import pytest
+
+    from shelterlake.sources.exports import read_export
+
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, "/tmp/run-does-not-exist/shelter_stays.parquet")
