@@ -262,6 +262,11 @@ def repeat_intake_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.repeat_intake_history(staged(spark, data_dir))
 
 
+def adoption_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopted animals that came back, per species and adoption year."""
+    return history.adoption_returns(staged(spark, data_dir))
+
+
 def approx_distinct_animals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_animals_by_month(staged(spark, data_dir))
 

@@ -16,23 +16,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterlake.functions.datetime import whole_days_between
+from shelterlake.functions.numeric import ratio_half_up
 
 HOT_KEY_ROWS = 1_000_000
 _NULL_KEY = 2**62  # sorts NULL intake times after every real time
 
 
-def _prepare(staging: DataFrame) -> DataFrame:
+def _prepare(staging: DataFrame, extra=()) -> DataFrame:
     return staging.where(F.col("animal_id").isNotNull()).select(
         "source_row_id",
         "animal_id",
         "intake_datetime",
         "outcome_datetime",
         "outcome_type",
+        *extra,
         F.coalesce(F.unix_micros(F.col("intake_datetime").cast("timestamp")), F.lit(_NULL_KEY)).alias("_key"),
     )
 
 
-def _finish(df: DataFrame, stay: str, prev_type: str, prev_out: str) -> DataFrame:
+def _finish(df: DataFrame, stay: str, prev_type: str, prev_out: str, extra=()) -> DataFrame:
+    more = [F.col(prev_out).alias("previous_outcome_datetime"), *extra] if extra else []
     return df.select(
         "source_row_id",
         "animal_id",
@@ -40,6 +43,7 @@ def _finish(df: DataFrame, stay: str, prev_type: str, prev_out: str) -> DataFram
         F.col(prev_type).alias("previous_outcome_type"),
         whole_days_between(F.col(prev_out), F.col("intake_datetime")).alias("days_since_previous_outcome"),
         F.coalesce(F.col(prev_type) == "Adoption", F.lit(False)).alias("returned_after_adoption"),
+        *more,
     )
 
 
@@ -95,14 +99,21 @@ def _range_ids(rows: DataFrame, hot: list, hot_rows: int) -> DataFrame:
     ).drop("k", "k_null", "lo_null", "hi_null", "cuts")
 
 
-def repeat_intake_history(staging: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Stay number per animal in intake order (NULL last, ties by row id) and the previous stay."""
-    rows = _prepare(staging)
+def repeat_intake_history(staging: DataFrame, hot_rows: int = HOT_KEY_ROWS, extra=()) -> DataFrame:
+    """Stay number per animal in intake order (NULL last, ties by row id) and the previous stay.
+
+    ``extra`` names staging columns to carry along; when given, the previous
+    stay's outcome time is returned too.
+    """
+    extra = tuple(extra)
+    rows = _prepare(staging, extra)
     hot = [r["animal_id"] for r in rows.groupBy("animal_id").count().where(F.col("count") > hot_rows).collect()]
     if not hot:
-        return _finish(_plain(rows, ["animal_id"]), "_rn", "_prev_type", "_prev_out")
+        return _finish(_plain(rows, ["animal_id"]), "_rn", "_prev_type", "_prev_out", extra)
 
-    normal = _finish(_plain(rows.where(~F.col("animal_id").isin(hot)), ["animal_id"]), "_rn", "_prev_type", "_prev_out")
+    normal = _finish(
+        _plain(rows.where(~F.col("animal_id").isin(hot)), ["animal_id"]), "_rn", "_prev_type", "_prev_out", extra
+    )
 
     tagged = _range_ids(rows, hot, hot_rows)
     local = _plain(tagged, ["animal_id", "_sub"])
@@ -125,4 +136,36 @@ def repeat_intake_history(staging: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> D
         F.when(F.col("_rn") == 1, F.col("_prev_last.outcome_type")).otherwise(F.col("_prev_type")).alias("_ptype"),
         F.when(F.col("_rn") == 1, F.col("_prev_last.outcome_datetime")).otherwise(F.col("_prev_out")).alias("_pout"),
     )
-    return normal.unionByName(_finish(fixed, "_stay", "_ptype", "_pout"))
+    return normal.unionByName(_finish(fixed, "_stay", "_ptype", "_pout", extra))
+
+
+# Ids that stand for many animals (bulk intakes) rather than one animal.
+PLACEHOLDER_IDS = ("A000000000",)
+
+
+def adoption_returns(staging: DataFrame, placeholder_ids=PLACEHOLDER_IDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per species and adoption year: adoptions, adoptions followed by a later stay of the
+    same animal, and that return rate (4 dp). Placeholder ids are left out."""
+    real = staging.where(F.col("animal_id").isNotNull() & ~F.col("animal_id").isin(*placeholder_ids))
+    adoptions = (
+        real.where((F.col("outcome_type") == "Adoption") & F.col("outcome_datetime").isNotNull())
+        .groupBy("animal_type", F.year("outcome_datetime").alias("adoption_year"))
+        .agg(F.count(F.lit(1)).alias("adoptions"))
+    )
+    returns = (
+        repeat_intake_history(real, hot_rows, extra=("animal_type",))
+        .where(F.col("returned_after_adoption") & F.col("previous_outcome_datetime").isNotNull())
+        .groupBy("animal_type", F.year("previous_outcome_datetime").alias("adoption_year"))
+        .agg(F.count(F.lit(1)).alias("returned"))
+    )
+    return (
+        adoptions.join(returns, ["animal_type", "adoption_year"], "left")
+        .select(
+            "animal_type",
+            F.col("adoption_year").cast("int"),
+            F.col("adoptions").cast("bigint"),
+            F.coalesce(F.col("returned"), F.lit(0)).cast("bigint").alias("returned"),
+        )
+        .withColumn("return_rate", ratio_half_up(F.col("returned"), F.col("adoptions"), 4))
+        .orderBy("animal_type", "adoption_year")
+    )

@@ -58,6 +58,11 @@ def test_hot_id_history_matches_the_plain_window(spark):
     split = history.repeat_intake_history(df, hot_rows=7)
     plain = history.repeat_intake_history(df, hot_rows=10_000)
     assert same_rows(split, plain)
+    typed = df.withColumn("animal_type", F.lit("Dog"))
+    assert same_rows(
+        history.repeat_intake_history(typed, hot_rows=7, extra=("animal_type",)),
+        history.repeat_intake_history(typed, hot_rows=10_000, extra=("animal_type",)),
+    )
     first = [r for r in plain.collect() if r["stay_number"] == 1]
     assert all(r["previous_outcome_type"] is None and not r["returned_after_adoption"] for r in first)
 
