@@ -60,16 +60,29 @@ def training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_data.training_dataset(staged_stored(spark, data_dir))
 
 
+# Tables and models derived once per application and data folder. Input
+# folders are read-only, so a stored copy stays valid while the application
+# runs; holding the DataFrame also keeps its checkpoint files from being cleaned.
+_STORED: dict[tuple, object] = {}
+
+
+def _once(spark: SparkSession, data_dir: str, name: str, build):
+    key = (spark.sparkContext.applicationId, _data_key(data_dir), name)
+    if key not in _STORED:
+        _STORED[key] = build()
+    return _STORED[key]
+
+
 def staged_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging checkpointed to the shared folder, for jobs that read it several times."""
+    """Staging checkpointed to the shared folder once, for jobs that read it several times."""
     checkpoint_root(spark)
-    return staged(spark, data_dir).checkpoint(eager=True)
+    return _once(spark, data_dir, "staging", lambda: staged(spark, data_dir).checkpoint(eager=True))
 
 
 def training_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table checkpointed to the shared folder, for jobs that read it many times."""
+    """The training table checkpointed to the shared folder once, for jobs that read it many times."""
     checkpoint_root(spark)
-    return training(spark, data_dir).checkpoint(eager=True)
+    return _once(spark, data_dir, "training", lambda: training(spark, data_dir).checkpoint(eager=True))
 
 
 def _digest(*parts: str) -> str:
@@ -394,7 +407,7 @@ def classifiers(spark: SparkSession, data_dir: str, params: train.BoostingParams
     results = spark.read.schema(train.CLASSIFIER_RESULTS_SCHEMA).option("header", True).csv(
         os.path.join(results_path, "*.csv")
     )
-    return results, train.load_classifiers(mdir)
+    return results, _once(spark, data_dir, f"classifiers:{mdir}", lambda: train.load_classifiers(mdir))
 
 
 def regressor(spark: SparkSession, data_dir: str, params: train.BoostingParams = train.BoostingParams()):
@@ -407,7 +420,9 @@ def regressor(spark: SparkSession, data_dir: str, params: train.BoostingParams =
         spark.createDataFrame([("done",)], "state string").write.mode("overwrite").json(
             os.path.join(metrics_path, "metadata")
         )
-    return spark.read.parquet(os.path.join(metrics_path, "data")), train.load_regressor(mdir)
+    return spark.read.parquet(os.path.join(metrics_path, "data")), _once(
+        spark, data_dir, f"regressor:{mdir}", lambda: train.load_regressor(mdir)
+    )
 
 
 def train_adoption_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,20 +464,23 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.encode_features(feat.impute_features(training(spark, data_dir)))
 
 
-def _horizon_test_scores(spark: SparkSession, data_dir: str, window: int) -> DataFrame:
-    """Test part of one horizon, scored by that horizon's saved classifier."""
+def _horizon_test_scores(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
+    """Test part of each horizon, scored by that horizon's saved classifier (models loaded once)."""
     t = training_stored(spark, data_dir)
-    label = training_data.label_name(window)
-    s = splits.assign_split(t.select("source_row_id", label), "source_row_id", label)
-    test = t.join(s.where(F.col("split") == "test").select("source_row_id"), "source_row_id")
     _, models = classifiers(spark, data_dir)
-    return models[window].transform(test).withColumn("label", F.col(label).cast("double"))
+    scored = {}
+    for window in training_data.HORIZONS:
+        label = training_data.label_name(window)
+        s = splits.assign_split(t.select("source_row_id", label), "source_row_id", label)
+        test = t.join(s.where(F.col("split") == "test").select("source_row_id"), "source_row_id")
+        scored[window] = models[window].transform(test).withColumn("label", F.col(label).cast("double"))
+    return scored
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
-        train.classification_metrics(_horizon_test_scores(spark, data_dir, w)).select(F.lit(w).alias("window_days"), "*")
-        for w in training_data.HORIZONS
+        train.classification_metrics(df).select(F.lit(w).alias("window_days"), "*")
+        for w, df in _horizon_test_scores(spark, data_dir).items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -471,7 +489,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = [(w, train.roc_auc(_horizon_test_scores(spark, data_dir, w))) for w in training_data.HORIZONS]
+    rows = [(w, train.roc_auc(df)) for w, df in _horizon_test_scores(spark, data_dir).items()]
     return spark.createDataFrame(rows, "window_days int, roc_auc double")
 
 
@@ -521,8 +539,8 @@ def score_intake_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_animals_in_care(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dog and cat without an outcome, scored for each horizon."""
-    in_care = staged(spark, data_dir).where(F.col("outcome_datetime").isNull())
-    rows = training_data.model_features(in_care.where(F.col("animal_type").isin("Dog", "Cat")))
+    in_care = staged_stored(spark, data_dir).where(F.col("outcome_datetime").isNull())
+    rows = training_data.model_features(in_care.where(F.col("animal_type").isin("Dog", "Cat"))).checkpoint(eager=True)
     _, models = classifiers(spark, data_dir)
     parts = []
     for w, model in sorted(models.items()):
