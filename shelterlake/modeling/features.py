@@ -1,6 +1,6 @@
 """Model features: imputation with exact medians and one-hot encoding.
 
-Fitting gathers only aggregates to the driver (one median per number, one
+Fitting gathers only aggregates to Spark's driver (one median per number, one
 vocabulary per category); applying them is a plain projection, saved with
 the model as part of its ``PipelineModel``.
 """

@@ -38,10 +38,11 @@ def test_source_row_ids_are_dense_whatever_the_partitioning(spark, sf_small):
 
 
 def _history_rows():
+    # Made-up stays for the test: one hot id with repeated and missing intake
+    # times, and a few ordinary ids.
     base = dt.datetime(2015, 1, 1)
     rows = []
     for i in range(60):
-        # one hot id with repeated and missing intake times, plus ordinary ids
         rows.append((i + 1, "A000000000", None if i % 9 == 0 else base + dt.timedelta(days=i // 3),
                      base + dt.timedelta(days=i // 3 + 2), "Adoption" if i % 2 else "Transfer"))
     for i in range(10):
