@@ -6,7 +6,7 @@ shuffle nor any task grows with the number of distinct animals or stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog with 2^14 buckets: about 0.8% relative standard error, and
@@ -52,10 +52,9 @@ def approx_top_breeds(staging: DataFrame, share: float = 0.01) -> DataFrame:
     """
     adopted = staging.where(F.col("is_adopted") & F.col("breed").isNotNull())
     counts = adopted.groupBy("breed").agg(F.count(F.lit(1)).alias("c"))
-    total = F.sum("c").over(Window.partitionBy())
+    total = counts.agg(F.sum("c")).first()[0] or 0
     return (
-        counts.withColumn("_total", total)
-        .where(F.col("c") >= F.lit(share) * F.col("_total"))
+        counts.where(F.col("c") >= F.lit(share * total))
         .select("breed", F.col("c").cast("double").alias("adoption_estimate"))
         .orderBy(F.col("adoption_estimate").desc(), "breed")
     )
