@@ -6,8 +6,9 @@ by the number of stays. Their surrogate keys come from a window ordered over
 the whole dimension, which is one task over that bounded set. The animal and date
 dimensions are bounded by construction (species x sex spellings x five
 buckets; one row per calendar day) and are broadcast. The breed dimension
-follows free text, so its join is left to adaptive execution, which switches
-to a broadcast at run time only when the measured dimension is small.
+follows free text, so it is broadcast only after its row count is checked;
+beyond the limit the join shuffles, and adaptive execution splits partitions
+of a hot breed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def _byte_order(name: str):
     # Strings compare by UTF-8 bytes in Spark by default; NULL sorts last.
     return F.col(name).asc_nulls_last()
@@ -79,7 +81,13 @@ FACT_COLUMNS = (
 )
 
 
-def fact_pet_outcomes(staging: DataFrame, animal: DataFrame, breed: DataFrame, time: DataFrame) -> DataFrame:
+# The breed dimension is broadcast up to this many rows.
+BROADCAST_BREED_ROWS = 1_000_000
+
+
+def fact_pet_outcomes(
+    staging: DataFrame, animal: DataFrame, breed: DataFrame, time: DataFrame, max_breed_rows: int = BROADCAST_BREED_ROWS
+) -> DataFrame:
     """One row per staged row with surrogate keys from null-safe left joins."""
     a = F.broadcast(animal.select(
         "animal_key",
@@ -88,6 +96,8 @@ def fact_pet_outcomes(staging: DataFrame, animal: DataFrame, breed: DataFrame, t
         F.col("age_bucket").alias("_a_bucket"),
     ))
     b = breed.select("breed_key", F.col("breed").alias("_b_breed"))
+    if breed.count() <= max_breed_rows:
+        b = F.broadcast(b)
     t = F.broadcast(time.select(
         "time_key",
         F.col("outcome_year").alias("_t_y"),
