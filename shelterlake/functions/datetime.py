@@ -42,12 +42,24 @@ def date_parts(ts: Column, prefix: str) -> list[Column]:
     ]
 
 
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, from its calendar fields.
+
+    Built from the date and time of day, so no session time zone (and no
+    daylight-saving gap or overlap) enters the arithmetic.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+    clock = F.hour(ts).cast("long") * F.lit(3_600_000_000) + F.minute(ts).cast("long") * F.lit(60_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return day + clock + seconds
+
+
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, floored, negative allowed."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    micros = wall_clock_micros(end) - wall_clock_micros(start)
     return F.floor(micros / F.lit(86_400_000_000)).cast("int")
 
 
 def length_of_stay(intake: Column, outcome: Column) -> Column:
     """Whole days in care; NULL when either time is missing or the outcome precedes the intake."""
-    return F.when(outcome >= intake, F.timestamp_diff("DAY", intake, outcome)).cast("int")
+    return F.when(outcome >= intake, whole_days_between(intake, outcome))

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelterlake.functions.datetime import whole_days_between
+from shelterlake.functions.datetime import wall_clock_micros, whole_days_between
 from shelterlake.functions.numeric import ratio_half_up
 
 HOT_KEY_ROWS = 1_000_000
@@ -30,7 +30,7 @@ def _prepare(staging: DataFrame, extra=()) -> DataFrame:
         "outcome_datetime",
         "outcome_type",
         *extra,
-        F.coalesce(F.unix_micros(F.col("intake_datetime").cast("timestamp")), F.lit(_NULL_KEY)).alias("_key"),
+        F.coalesce(wall_clock_micros(F.col("intake_datetime")), F.lit(_NULL_KEY)).alias("_key"),
     )
 
 

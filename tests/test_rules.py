@@ -163,3 +163,26 @@ def test_strip_and_title_agree_with_python(spark, values):
                                            ("black/white", "Black/White"), ("o'neil", "O'Neil")])
 def test_title_case_examples(spark, text, expected):
     assert spark.createDataFrame([(text,)], "v string").select(title_case(F.col("v"))).first()[0] == expected
+
+
+def test_day_counts_ignore_the_session_time_zone(spark):
+    from shelterlake.functions.datetime import whole_days_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        # Made-up times across the 2017 spring clock change in that zone.
+        df = spark.createDataFrame(
+            [(dt.datetime(2017, 3, 12, 1, 0), dt.datetime(2017, 3, 13, 1, 0)),
+             (dt.datetime(2017, 3, 12, 2, 30), dt.datetime(2017, 3, 12, 3, 10))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        got = [r[0] for r in df.select(whole_days_between(F.col("a"), F.col("b"))).collect()]
+        assert got == [1, 0]
+        los = [r[0] for r in df.select(length_of_stay(F.col("a"), F.col("b"))).collect()]
+        assert los == [1, 0]
+        texts = spark.createDataFrame([("03/12/2017 01:30:00 PM",), ("03/12/2017 02:30:00 AM",)], "t string")
+        parsed = [r[0] for r in texts.select(parse_timestamp(F.col("t"))).collect()]
+        assert parsed == [dt.datetime(2017, 3, 12, 13, 30), dt.datetime(2017, 3, 12, 2, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
