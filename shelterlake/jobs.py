@@ -46,10 +46,16 @@ def raw_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raw_export(spark, table_path(data_dir, "legacy_stays"))
 
 
-def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging computation over the current export, not materialised."""
     return staging.stage_pet_features(raw_stays(spark, data_dir), "row_order")
 
 
+def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging of the current export, computed once per application and data folder."""
+    return staged_stored(spark, data_dir)
+
+
 def staged_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_pet_features(raw_legacy(spark, data_dir), "line_no")
 
@@ -76,7 +82,7 @@ def _once(spark: SparkSession, data_dir: str, name: str, build):
 def staged_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging checkpointed to the shared folder once, for jobs that read it several times."""
     checkpoint_root(spark)
-    return _once(spark, data_dir, "staging", lambda: staged(spark, data_dir).checkpoint(eager=True))
+    return _once(spark, data_dir, "staging", lambda: staging_plan(spark, data_dir).checkpoint(eager=True))
 
 
 def training_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +114,7 @@ def ingest_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_pet_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged(spark, data_dir)
+    return staging_plan(spark, data_dir)
 
 
 def source_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

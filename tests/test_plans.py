@@ -31,7 +31,7 @@ def test_fact_joins_dimensions_by_broadcast(spark, sf_small):
 
 
 def test_staging_numbering_is_partitioned(spark, sf_small):
-    plan = plan_of(jobs.staged(spark, sf_small))
+    plan = plan_of(jobs.staging_plan(spark, sf_small))
     assert "hashpartitioning(_bucket" in plan
     window_parts = [line for line in plan.splitlines() if "Window [row_number()" in line]
     assert window_parts and all("_bucket" in line for line in window_parts)
