@@ -15,6 +15,7 @@ import hashlib
 import logging
 import os
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -551,7 +552,7 @@ def score_animals_in_care(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for w, model in sorted(models.items()):
         scored = model.transform(rows).select(
-            "source_row_id", F.lit(w).alias("window_days"), train.vector_to_array("probability")[1].alias("_p")
+            "source_row_id", F.lit(w).alias("window_days"), vector_to_array("probability")[1].alias("_p")
         )
         parts.append(
             scored.select(

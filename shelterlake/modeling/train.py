@@ -16,12 +16,11 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelterlake.modeling.features import CATEGORICAL, NUMERIC, REGRESSOR_CATEGORICAL, feature_stages
+from shelterlake.modeling.features import NUMERIC, REGRESSOR_CATEGORICAL, feature_stages
 from shelterlake.modeling.splits import assign_split
 from shelterlake.operators.training_data import HORIZONS, label_name, require_rows
 
@@ -103,11 +102,6 @@ def _classifier(params: BoostingParams, label: str) -> GBTClassifier:
     )
 
 
-def positive_probability(scored: DataFrame) -> DataFrame:
-    """Add ``p1``, the positive-class probability of a classifier's output."""
-    return scored.withColumn("p1", vector_to_array("probability")[1])
-
-
 def fit_horizon(training: DataFrame, window: int, params: BoostingParams, model_dir: str | None):
     """Split, fit and evaluate the classifier of one horizon; returns (metrics row, model)."""
     label = label_name(window)
