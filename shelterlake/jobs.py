@@ -571,8 +571,8 @@ def score_animals_in_care(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    base = checkpoint_path(spark, "streams", name, _data_key(data_dir))
+def _stream_paths(spark: SparkSession, name: str, data_dir: str, version: str = "") -> tuple[str, str]:
+    base = checkpoint_path(spark, "streams", name, _digest(_data_key(data_dir), version))
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -595,7 +595,7 @@ def stream_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ckpt = _stream_paths(spark, "score_requests", data_dir)
+    sink, ckpt = _stream_paths(spark, "score_requests", data_dir, MODEL_VERSION)
     _, models = classifiers(spark, data_dir)
     requests = streams.read_stream(
         spark, data_dir, _stream_schema(spark, data_dir, "adoption_requests"), "adoption_requests.parquet"
