@@ -143,3 +143,29 @@ def test_missing_export_fails(spark):
 
     with pytest.raises(FileNotFoundError):
         read_export(spark, "/tmp/run-does-not-exist/shelter_stays.parquet")
+
+
+def test_stream_scores_each_request_once_across_batches_and_restarts(spark, sf_small):
+    training = jobs.training_stored(spark, sf_small)
+    _, models = train.train_adoption_classifiers(training, None, QUICK)
+    requests = spark.read.parquet(f"{sf_small}/adoption_requests.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(folder, "source")
+    first_ids = [r["request_id"] for r in requests.select("request_id").distinct().limit(20).collect()]
+    # The second file repeats every request of the first one, as a client retry would.
+    requests.where(F.col("request_id").isin(first_ids)).write.parquet(os.path.join(source, "a"))
+    sink, ckpt = os.path.join(folder, "out"), os.path.join(folder, "checkpoint")
+
+    def run():
+        # Files land in sub-folders, so the source looks below the top folder.
+        reader = spark.readStream.schema(requests.schema).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1).parquet(source)
+        streams.start_score_requests(reader, models, sink, ckpt).awaitTermination()
+
+    run()
+    requests.write.parquet(os.path.join(source, "b"))
+    run()
+    scores = streams.read_scores(spark, sink)
+    ids = [r["request_id"] for r in scores.collect()]
+    expected = {r["request_id"] for r in validate_requests(requests).where("is_valid").collect()}
+    assert len(ids) == len(set(ids)) and set(ids) == expected
