@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelterlake.session import checkpoint_root
+
 ROWS_PER_BUCKET = 2_000_000
 
 
@@ -67,3 +69,23 @@ def dense_positions(
         .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_bucket", "_rn", "_offset")
     )
+
+
+def sorted_positions(df: DataFrame, *order: Column, id_col: str = "position") -> DataFrame:
+    """``df`` sorted by ``order`` with ``id_col`` = 0-based position, for small rows of any sortable type.
+
+    Spark's range-partitioned sort deals the rows out by measured quantiles.
+    The sorted rows are checkpointed, so that every later use sees the same
+    partitions, and each partition's offset comes from a table with one row
+    per partition.
+    """
+    checkpoint_root(df.sparkSession)
+    shift = 33  # monotonically_increasing_id keeps the partition above these bits
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    sizes = placed.groupBy(F.shiftright("_place", shift).alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    return (
+        placed.join(F.broadcast(offsets), F.shiftright("_place", shift) == F.col("_part"))
+        .withColumn(id_col, F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << shift) - 1)))
+        .drop("_place", "_part", "_offset")
+    )
