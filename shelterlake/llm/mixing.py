@@ -99,8 +99,8 @@ def mix_sources(
     of copies, which pivotal rounding makes whole: first in blocks of at most
     some 50,000 documents, so a source of any size is spread over many tasks,
     then among the one fractional document that each block leaves, and so on
-    up to one per source, which is drawn by chance. So a source's words miss
-    its target by less than one document, and reruns agree.
+    up to one per source, which goes to the nearer whole number. So a source's
+    words miss its target by at most half a document, and reruns agree.
 
     Rows with equal doc_id, source and size are one result row with their
     number in ``n_rows``; all of them get the same copies. Texts that are null
@@ -132,8 +132,7 @@ def mix_sources(
         above = state.where(fractional).withColumn("block", F.floor(F.col("block") / ROWS_PER_GROUP))
         state = pinned(_round_groups(above, level))
         settled = settled.union(state.where(~fractional))
-    chance = F.pmod(F.xxhash64(F.lit(SEED), "source", "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    last = state.where(fractional).withColumn("share", (chance < F.col("share")).cast("double"))
+    last = state.where(fractional).withColumn("share", F.round("share"))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("share")).otherwise(0).cast("long")
     rounded = settled.union(last).select(*UNIT, copies.alias("copies"), "n_rows")
     sizes = targets.select(F.col("source").alias("_source"), "source_size", "target")
