@@ -15,17 +15,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (itself included), found with a map-side combined minimum, so a hub with
     very many edges costs no more than its edges. The graph is then rewritten
     on the nodes pointed to and shrinks until no edge is left. Nodes are
-    ordered by a hash that changes with the round, which keeps long chains
-    from contracting one node at a time. Self loops are allowed and keep a
+    ordered by their hash, which keeps long chains from contracting one node at a
+    time. Self loops are allowed and keep a
     node that has no other edge; an empty edge table gives an empty result.
     """
     links = pinned(edges.select(F.col("a").alias("a"), F.col("b").alias("b")).where("a is not null and b is not null").distinct())
     labels = pinned(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("at", F.col("node")))
     links = links.where("a <> b")
-    turn = 0
+    rank = lambda c: F.struct(F.xxhash64(c).alias("h"), c.alias("id"))
     while not links.isEmpty():
-        turn += 1
-        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("h"), c.alias("id"))
         both = links.select("a", "b").union(links.select(F.col("b"), F.col("a")))
         nearest = both.groupBy("a").agg(F.min(rank(F.col("b"))).alias("m"))
         nearest = pinned(nearest.select(F.col("a").alias("from"), F.least(F.col("m"), rank(F.col("a"))).getField("id").alias("to")))
