@@ -20,6 +20,11 @@ from shelterlake.llm.storage import read_table
 CHARS_AT_ONCE = 1 << 20
 WORDS_REMEMBERED = 400_000
 
+MARKS = ",.;:!?%$#*&|"
+# Byte-level vocabularies write visible bytes as themselves and the others as the characters from 256 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+
 
 class Codec(dict):
     """Token ids of text between two spaces, as little-endian 32-bit numbers, remembered by that text.
@@ -45,13 +50,35 @@ class Codec(dict):
         self.neighbours = {pair for token in model["vocab"] for pair in pairwise(token.removesuffix(ending))}
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.special_pattern = re.compile("|".join(f"({re.escape(t)})" for t in sorted(self.special, key=len, reverse=True)) or "(?!)")
+        self.letters_and_marks = re.compile("(?!)")
         size = self.tokenizer.get_vocab_size()
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         whole = self.tokenizer.encode("one two", add_special_tokens=False).ids
         if model["type"] != "BPE" or b"".join(map(self._encode, ("one", "two"))) != np.array(whole, "<u4").tobytes():
             raise ValueError("the tokenizer isn't a BPE that drops white space")
+        by_library = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        parts_apart = all(by_library(f"ÉTÉ{m}") == self._letters("été") + by_library(m) for m in MARKS)
+        if parts_apart:
+            self.letters_and_marks = re.compile(rf"([^\W\d_]+)([{re.escape(MARKS)}]*)")
+
+    def _letters(self, word: str) -> bytes:
+        return np.array(self._merge(word.encode().decode("latin-1").translate(BYTE_LETTERS)), "<u4").tobytes()
+
+    def _merge(self, piece: str) -> list[int]:
+        """Ids of one piece of the pre-tokenizer, encoded in fragments between the certain cuts."""
+        cuts = [0, *(i for i, pair in enumerate(pairwise(piece), 1) if pair not in self.neighbours), len(piece)]
+        ids: list[int] = []
+        for start, end in pairwise(cuts):
+            model = self.last if end == len(piece) else self.within
+            ids += [token.id for token in model.tokenize(piece[start:end])]
+        return ids
 
     def _encode(self, word: str) -> bytes:
+        # Where the vocabulary ignores case and keeps letters and marks apart, Latin words take a short way.
+        if plain := self.letters_and_marks.fullmatch(word):
+            letters, marks = plain[1].lower(), plain[2]
+            if letters.isalpha() and max(letters) < "\u0250":
+                return self._letters(word) if word == letters else self[letters] + self[marks]
         ids: list[int] = []
         for part in filter(None, self.special_pattern.split(word)):
             if part in self.special:
@@ -59,10 +86,7 @@ class Codec(dict):
                 continue
             normal = self.tokenizer.normalizer.normalize_str(part) if self.tokenizer.normalizer else part
             for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
-                cuts = [0, *(i for i, pair in enumerate(pairwise(piece), 1) if pair not in self.neighbours), len(piece)]
-                for start, end in pairwise(cuts):
-                    model = self.last if end == len(piece) else self.within
-                    ids += [token.id for token in model.tokenize(piece[start:end])]
+                ids += self._merge(piece)
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
