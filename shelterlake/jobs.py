@@ -31,7 +31,7 @@ from shelterlake.sources.layers import jdbc_round_trip
 from shelterlake.streaming import jobs as streams
 
 # Bump when model training changes, so saved models are not reused.
-MODEL_VERSION = "1"
+MODEL_VERSION = "2"
 
 log = logging.getLogger("shelterlake.jobs")
 
@@ -67,14 +67,13 @@ def training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_data.training_dataset(staged_stored(spark, data_dir))
 
 
-# Tables and models derived once per application and data folder. Input
-# folders are read-only, so a stored copy stays valid while the application
-# runs; holding the DataFrame also keeps its checkpoint files from being cleaned.
+# Tables and models derived once per application and data folder. A
+# stored copy serves as long as the export's files stay the same; holding the DataFrame also keeps its checkpoint files from being cleaned.
 _STORED: dict[tuple, object] = {}
 
 
 def _once(spark: SparkSession, data_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, _data_key(data_dir), name)
+    key = (spark.sparkContext.applicationId, _data_key(spark, data_dir), name)
     if key not in _STORED:
         _STORED[key] = build()
     return _STORED[key]
@@ -96,8 +95,15 @@ def _digest(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def _data_key(data_dir: str) -> str:
-    return _digest(os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
+def _data_key(spark: SparkSession, data_dir: str) -> str:
+    """Changes with the folder and with the files of the current export: their names, sizes and times."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "shelter_stays"))
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(place, True)
+    files = []
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return _digest(os.path.abspath(data_dir) if "://" not in data_dir else data_dir, *sorted(files))
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -130,7 +136,7 @@ def scope_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasons per export line; the quarantined lines are also written to their own table folder."""
     reasons = staging.quarantine_reasons(raw_stays(spark, data_dir), "row_order")
-    path = checkpoint_path(spark, "quarantine", _data_key(data_dir))
+    path = checkpoint_path(spark, "quarantine", _data_key(spark, data_dir))
     reasons.where("quarantined").write.mode("overwrite").parquet(path)
     return reasons
 
@@ -346,7 +352,7 @@ def form_breed_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_dropdown_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalogue, write it as JSON below the checkpoint folder and read it back."""
     catalogue = options.option_catalogue(training(spark, data_dir))
-    path = checkpoint_path(spark, "exports", _data_key(data_dir), "dropdown_options")
+    path = checkpoint_path(spark, "exports", _data_key(spark, data_dir), "dropdown_options")
     options.write_catalogue(catalogue, path)
     back = options.read_catalogue(spark, path)
     log.info("option list sizes: %s", options.catalogue_sizes(back).first().asDict())
@@ -389,14 +395,14 @@ def exploration_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dummy_encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.dummy_encode_features(raw_stays(spark, data_dir), with_color=True)
+    return profiling.dummy_encode_features(raw_stays(spark, data_dir))
 
 
 # ---------------------------------------------------------------- models
 
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return checkpoint_path(spark, "models", _digest(_data_key(data_dir), MODEL_VERSION))
+    return checkpoint_path(spark, "models", _digest(_data_key(spark, data_dir), MODEL_VERSION))
 
 
 def classifiers(spark: SparkSession, data_dir: str, params: train.BoostingParams = train.BoostingParams()):
@@ -520,7 +526,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_rejected(spark: SparkSession, checked: DataFrame, id_col: str, name: str, data_dir: str) -> None:
-    path = checkpoint_path(spark, "rejected", _data_key(data_dir), name)
+    path = checkpoint_path(spark, "rejected", _data_key(spark, data_dir), name)
     checked.where(~F.col("is_valid")).select(id_col, "errors").write.mode("overwrite").parquet(path)
 
 
@@ -572,7 +578,7 @@ def score_animals_in_care(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, name: str, data_dir: str, version: str = "") -> tuple[str, str]:
-    base = checkpoint_path(spark, "streams", name, _digest(_data_key(data_dir), version))
+    base = checkpoint_path(spark, "streams", name, _digest(_data_key(spark, data_dir), version))
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -582,14 +588,14 @@ def _stream_schema(spark: SparkSession, data_dir: str, table: str):
 
 def stream_ingest_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ckpt = _stream_paths(spark, "ingest_stays", data_dir)
-    lines = streams.read_stream(spark, data_dir, _stream_schema(spark, data_dir, "shelter_stays"), "shelter_stays.parquet")
+    lines = streams.read_table_stream(spark, data_dir, "shelter_stays", _stream_schema(spark, data_dir, "shelter_stays"))
     streams.start_ingest_stays(lines, sink, ckpt).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ckpt = _stream_paths(spark, "outcome_summary", data_dir)
-    lines = streams.read_stream(spark, data_dir, _stream_schema(spark, data_dir, "shelter_stays"), "shelter_stays.parquet")
+    lines = streams.read_table_stream(spark, data_dir, "shelter_stays", _stream_schema(spark, data_dir, "shelter_stays"))
     streams.start_outcome_summary(lines, sink, ckpt).awaitTermination()
     return spark.read.parquet(sink).orderBy("outcome_year", "outcome_month", "animal_type")
 
@@ -597,9 +603,7 @@ def stream_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ckpt = _stream_paths(spark, "score_requests", data_dir, MODEL_VERSION)
     _, models = classifiers(spark, data_dir)
-    requests = streams.read_stream(
-        spark, data_dir, _stream_schema(spark, data_dir, "adoption_requests"), "adoption_requests.parquet"
-    )
+    requests = streams.read_table_stream(spark, data_dir, "adoption_requests", _stream_schema(spark, data_dir, "adoption_requests"))
     streams.start_score_requests(requests, models, sink, ckpt).awaitTermination()
     return streams.read_scores(spark, sink)
 

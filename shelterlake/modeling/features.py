@@ -73,7 +73,7 @@ def encoder_stages(categorical=CATEGORICAL, numeric=NUMERIC, output: str = "feat
     vec = [f"{c}__vec" for c in categorical]
     return [
         StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
         VectorAssembler(inputCols=vec + list(numeric), outputCol=output, handleInvalid="keep"),
     ]
 

@@ -84,7 +84,7 @@ def regression_metrics(scored: DataFrame, actual_col: str = "actual", predicted_
     return scored.agg(
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(1.0) - F.sum(err * err) / (F.var_pop(actual_col) * F.count(F.lit(1)))).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.sum(err * err), F.var_pop(actual_col) * F.count(F.lit(1)))).alias("r2"),
     )
 
 

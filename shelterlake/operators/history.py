@@ -145,8 +145,11 @@ PLACEHOLDER_IDS = ("A000000000",)
 
 def adoption_returns(staging: DataFrame, placeholder_ids=PLACEHOLDER_IDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per species and adoption year: adoptions, adoptions followed by a later stay of the
-    same animal, and that return rate (4 dp). Placeholder ids are left out."""
+    same animal, and that return rate (4 dp). Placeholder ids are left out, and
+    re-exported lines of one stay (same animal and intake time) count once."""
     real = staging.where(F.col("animal_id").isNotNull() & ~F.col("animal_id").isin(*placeholder_ids))
+    copies = Window.partitionBy("animal_id", "intake_datetime").orderBy("source_row_id")
+    real = real.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
     adoptions = (
         real.where((F.col("outcome_type") == "Adoption") & F.col("outcome_datetime").isNotNull())
         .groupBy("animal_type", F.year("outcome_datetime").alias("adoption_year"))

@@ -190,33 +190,24 @@ def stay_box_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def dummy_encode(df: DataFrame, columns, max_levels: int = 10_000) -> DataFrame:
-    """Named 0/1 columns per category level, dropping the first level of each column in sorted order.
+def dummy_encode(df: DataFrame, columns, out: str) -> DataFrame:
+    """Add ``out``: the names ``column=level`` of the dummy variables that are 1 in a row, all others being 0.
 
-    A NULL value gives zeros in every column. The vocabulary is gathered with
-    one bounded ``collect_set`` per column (at most ``max_levels`` levels).
+    The first level of each column in sorted order has no variable. Only that
+    level is looked up, so neither the plan nor any process holds the
+    vocabulary, and levels that differ in case stay apart. NULL has no variable.
     """
-    levels_row = df.agg(
-        *[F.slice(F.array_sort(F.collect_set(F.col(c).cast("string"))), 1, max_levels + 1).alias(c) for c in columns]
-    ).first()
-    out = df
-    for c in columns:
-        levels = levels_row[c] or []
-        if len(levels) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels")
-        for level in levels[1:]:
-            out = out.withColumn(f"{c}_{level}", F.coalesce((F.col(c).cast("string") == level).cast("int"), F.lit(0)))
-        out = out.drop(c)
-    return out
+    text = {c: F.col(c).cast("string") for c in columns}
+    first = df.agg(*[F.min(text[c]).alias(c) for c in columns]).first()
+    names = [F.when(text[c] != first[c], F.concat(F.lit(f"{c}="), text[c])) if first[c] is not None else F.lit(None).cast("string") for c in columns]
+    return df.withColumn(out, F.array_compact(F.array(*names)))
 
 
 NOTEBOOK_CATEGORIES = ("animal_type", "color", "intake_type", "intake_condition", "intake_weekday", "primary_breed", "sex")
 
 
-def dummy_encode_features(raw: DataFrame, with_color: bool = True) -> DataFrame:
-    """Notebook features with one-hot categories (first level dropped), with or without colour."""
-    feats = exploration_features(raw)
-    cats = [c for c in NOTEBOOK_CATEGORIES if with_color or c != "color"]
-    if not with_color:
-        feats = feats.drop("color")
-    return dummy_encode(feats, cats)
+def dummy_encode_features(raw: DataFrame) -> DataFrame:
+    """Notebook features with the active dummy variables of their categories, with colour and without."""
+    encoded = dummy_encode(exploration_features(raw), NOTEBOOK_CATEGORIES, "dummies")
+    without = F.filter("dummies", lambda name: ~name.startswith("color="))
+    return encoded.withColumn("dummies_without_color", without).drop(*NOTEBOOK_CATEGORIES)

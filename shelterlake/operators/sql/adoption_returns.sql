@@ -1,5 +1,6 @@
 -- uses: staging
-real AS (SELECT * FROM staging WHERE animal_id IS NOT NULL AND animal_id <> 'A000000000'),
+real AS (SELECT * FROM staging WHERE animal_id IS NOT NULL AND animal_id <> 'A000000000'
+         QUALIFY row_number() OVER (PARTITION BY animal_id, intake_datetime ORDER BY source_row_id) = 1),
 h AS (
   SELECT animal_type, lag(outcome_type) OVER w AS prev_type, lag(outcome_datetime) OVER w AS prev_out
   FROM real WINDOW w AS (PARTITION BY animal_id ORDER BY intake_datetime ASC NULLS LAST, source_row_id)

@@ -22,7 +22,7 @@ from shelterlake.sources.layers import replace_table, repoint, write_versioned
 log = logging.getLogger("shelterlake.build")
 
 BUILD_TABLES = (
-    ("raw", "raw_aac_intakes_outcomes"),
+    ("raw", "raw_intakes_outcomes"),
     ("staging", "pet_features"),
     ("mart", "dim_animal"),
     ("mart", "dim_breed"),
@@ -98,9 +98,9 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, dedupe:
     """
     report = BuildReport()
     try:
-        raw_t = replace_table(raw, "raw", "raw_aac_intakes_outcomes")
-        report.row_counts["raw_aac_intakes_outcomes"] = raw_t.count()
-        log.info("raw export: %s rows, %s columns", report.row_counts["raw_aac_intakes_outcomes"], len(raw_t.columns))
+        raw_t = replace_table(raw, "raw", "raw_intakes_outcomes")
+        report.row_counts["raw_intakes_outcomes"] = raw_t.count()
+        log.info("raw export: %s rows, %s columns", report.row_counts["raw_intakes_outcomes"], len(raw_t.columns))
 
         staged = stage_into_layer(spark, raw_t, report, dedupe)
         report.row_counts["pet_features"] = staged.count()
@@ -124,7 +124,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, dedupe:
         training_data.require_rows(training)
         trained = replace_table(training, "ml", "adoption_training_data")
         report.row_counts["adoption_training_data"] = trained.count()
-    except Exception as exc:  # the report records the failure; callers decide to re-raise
+    except quality.QualityGateError as exc:  # the report says what was written until then
         report.error = exc
     return report
 
@@ -137,7 +137,7 @@ def merge_outcome_updates(spark: SparkSession, updates: DataFrame) -> DataFrame:
     the updates that match no stay.
     """
     spark.sql("CREATE DATABASE IF NOT EXISTS `raw`")
-    raw_t = spark.table("`raw`.`raw_aac_intakes_outcomes`")
+    raw_t = spark.table("`raw`.`raw_intakes_outcomes`")
     if spark.catalog.tableExists("raw.outcome_updates"):
         known = spark.table("`raw`.`outcome_updates`")
         updates = known.unionByName(updates).dropDuplicates(["update_id"])

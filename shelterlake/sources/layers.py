@@ -11,10 +11,14 @@ JDBC_BATCH_ROWS = 5_000
 
 
 def replace_table(df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Create the layer if needed and replace ``layer.name`` with ``df``; returns the stored table."""
+    """Create the layer if needed and replace ``layer.name`` with ``df``; returns the stored table.
+
+    The rows go to a new folder in the warehouse before the catalog changes,
+    so another application's files at the same place don't matter, and a stop
+    leaves the old table.
+    """
     spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"`{layer}`.`{name}`")
+    repoint(spark, layer, write_versioned({name: df}, layer, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tables"))
     return spark.table(f"`{layer}`.`{name}`")
 
 
@@ -44,7 +48,7 @@ def repoint(spark: SparkSession, layer: str, paths: dict[str, str]) -> None:
 def jdbc_round_trip(
     df: DataFrame,
     url: str | None = None,
-    table: str = "raw_aac_intakes_outcomes",
+    table: str = "raw_intakes_outcomes",
     batch_rows: int = JDBC_BATCH_ROWS,
     partition_col: str | None = "row_order",
     properties: dict | None = None,

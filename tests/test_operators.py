@@ -150,7 +150,7 @@ def test_warehouse_build_reports_and_stops_at_the_gate(spark, sf_small):
     written = {name for _, name, done, _ in report.rows() if done}
     failed = [c["check_name"] for c in report.checks if c["status"] == "FAIL"]
     if failed:
-        assert written == {"raw_aac_intakes_outcomes", "pet_features"} and report.error is not None
+        assert written == {"raw_intakes_outcomes", "pet_features"} and report.error is not None
     else:
         assert len(written) == 9
     assert report.duplicates["staged_rows"] == report.row_counts["pet_features"]

@@ -31,24 +31,24 @@ BREEDS = [
     ("amstaff", "American Staffordshire Terrier", "Pit Bull / Bully", "Pit Bull / Bully", "American Staffordshire Terrier"),
     ("Staffordshire Bull Terrier", "Staffordshire Terrier Bull Terrier", "Pit Bull / Bully", "Pit Bull / Bully",
      "Staffordshire Terrier Bull Terrier"),
-    ("Bull Terrier", "Bull Terrier", "Pit Bull / Bully", "Terrier (non-bully)", "Bull Terrier"),
+    ("Bull Terrier", "Bull Terrier", "Pit Bull / Bully", "Pit Bull / Bully", "Bull Terrier"),
     ("GSD & Beagle", "German Shepherd / Beagle", "German Shepherd", "German Shepherd", "German Shepherd Mix"),
-    ("Chihuahua Shorthair Mix", "Chihuahua Mix", "Small Breed", "Small Breed", "Chihuahua Mix"),
-    ("Miniature Pinscher", "Min Pin", "Small Breed", "Small Breed", "Min Pin"),
+    ("Chihuahua Shorthair Mix", "Chihuahua Mix", "Toy Breed", "Toy Breed", "Chihuahua Mix"),
+    ("Miniature Pinscher", "Min Pin", "Toy Breed", "Toy Breed", "Min Pin"),
     ("Black/Tan Hound", "Black / Tan Hound", "Hound", "Hound", "Black Mix"),
-    ("Bluetick Hound", "Bluetick Hound", "Other", "Hound", "Bluetick Hound"),
-    ("Pbgv", "Petit Basset Griffon Vendeen", "Hound", "Other", "Petit Basset Griffon Vendeen"),
-    ("Border Collie/Akita", "Border Collie / Akita", "Working Breed", "Herding Breed", "Border Collie Mix"),
+    ("Bluetick Hound", "Bluetick Hound", "Hound", "Hound", "Bluetick Hound"),
+    ("Pbgv", "Petit Basset Griffon Vendeen", "Hound", "Hound", "Petit Basset Griffon Vendeen"),
+    ("Border Collie/Akita", "Border Collie / Akita", "Herding Breed", "Working Breed", "Border Collie Mix"),
     ("Queensland Heeler", "Queensland Heeler", "Herding Breed", "Herding Breed", "Queensland Heeler"),
     ("Wire Hair Fox Terrier", "Wirehaired Fox Terrier", "Terrier (non-bully)", "Terrier (non-bully)",
      "Wirehaired Fox Terrier"),
     ("Toy Poodle", "Toy Poodle", "Toy Breed", "Toy Breed", "Toy Poodle"),
-    ("Standard Poodle", "Standard Poodle", "Small Breed", "Other", "Standard Poodle"),
+    ("Standard Poodle", "Standard Poodle", "Sporting Breed", "Sporting Breed", "Standard Poodle"),
     ("Vizsla", "Vizsla", "Sporting Breed", "Sporting Breed", "Vizsla"),
     ("Catahoula Mix", "Catahoula Mix", "Other Regional / Primitive", "Other Regional / Primitive", "Catahoula Mix"),
-    ("Anatol Shepherd", "Anatol Shepherd", "German Shepherd", "Other", "Anatol Shepherd"),
-    ("Chow Chow Mix", "Chow Mix", "Mixed Breed (General)", "Mixed Breed (General)", "Chow Mix"),
-    ("Siamese Mix", "Siamese Mix", "Cat", "Mixed Breed (General)", "Siamese Mix"),
+    ("Anatol Shepherd", "Anatol Shepherd", "Working Breed", "Working Breed", "Anatol Shepherd"),
+    ("Chow Chow Mix", "Chow Mix", "Other Regional / Primitive", "Other Regional / Primitive", "Chow Mix"),
+    ("Siamese Mix", "Siamese Mix", "Cat", "Cat", "Siamese Mix"),
     (None, "Unknown", "Unknown", "Other", "Unknown"),
 ]
 
