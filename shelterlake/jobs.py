@@ -3,10 +3,10 @@
 A data folder holds one Parquet table per name: ``shelter_stays`` (current
 export), ``legacy_stays`` (older export), ``outcome_updates``,
 ``adoption_requests`` and ``intake_forms``. Every job reads its tables from
-there, runs the library's operators and returns a DataFrame. Jobs that must
-persist something (models, streams, the warehouse) write below the shared
-checkpoint folder named by ``spark.checkpoint.dir`` or the session's
-warehouse folder.
+there, runs the library's operators and returns a DataFrame. Jobs that make a
+layer table (raw, staging, mart, ml) replace it in the catalog and return the
+stored rows; models and streams are written below the shared checkpoint folder
+named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from shelterlake.operators import approx, dedup, history, marts, options, profil
 from shelterlake.operators import training_data, warehouse
 from shelterlake.plans.warehouse_build import build_star_schema as publish_star_schema
 from shelterlake.plans.warehouse_build import build_warehouse as run_build
-from shelterlake.session import checkpoint_path, checkpoint_root, table_path
+from shelterlake.plans.warehouse_build import log_staging
+from shelterlake.session import checkpoint_path, table_path
 from shelterlake.sources.exports import load_raw_export, read_export
-from shelterlake.sources.layers import jdbc_round_trip
+from shelterlake.sources.layers import jdbc_round_trip, replace_table
 from shelterlake.streaming import jobs as streams
 
 # Bump when model training changes, so saved models are not reused.
@@ -62,33 +63,32 @@ def staged_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table, built from staging checkpointed once (its breed and colour
-    lookups read staging several times)."""
+    """The training table's computation over stored staging, not materialised."""
     return training_data.training_dataset(staged_stored(spark, data_dir))
 
 
-# Tables and models derived once per application and data folder. A
-# stored copy serves as long as the export's files stay the same; holding the DataFrame also keeps its checkpoint files from being cleaned.
+# Tables and models derived once per application and data folder. A stored
+# copy serves as long as the export's files stay the same.
 _STORED: dict[tuple, object] = {}
 
 
-def _once(spark: SparkSession, data_dir: str, name: str, build):
+def _once(spark: SparkSession, data_dir: str, name: str, build, anew: bool = False):
     key = (spark.sparkContext.applicationId, _data_key(spark, data_dir), name)
-    if key not in _STORED:
+    if anew or key not in _STORED:
         _STORED[key] = build()
     return _STORED[key]
 
 
-def staged_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging checkpointed to the shared folder once, for jobs that read it several times."""
-    checkpoint_root(spark)
-    return _once(spark, data_dir, "staging", lambda: staging_plan(spark, data_dir).checkpoint(eager=True))
+def staged_stored(spark: SparkSession, data_dir: str, anew: bool = False) -> DataFrame:
+    """The rows of ``staging.pet_features``, written at the first use or ``anew``; later jobs read only the columns they need."""
+    build = lambda: replace_table(staging_plan(spark, data_dir), "staging", "pet_features")
+    return _once(spark, data_dir, "staging", build, anew)
 
 
-def training_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table checkpointed to the shared folder once, for jobs that read it many times."""
-    checkpoint_root(spark)
-    return _once(spark, data_dir, "training", lambda: training(spark, data_dir).checkpoint(eager=True))
+def training_stored(spark: SparkSession, data_dir: str, anew: bool = False) -> DataFrame:
+    """The rows of ``ml.adoption_training_data``, written at the first use or ``anew``; fails if no animal was adopted."""
+    build = lambda: replace_table(training_data.require_rows(training(spark, data_dir)), "ml", "adoption_training_data")
+    return _once(spark, data_dir, "training", build, anew)
 
 
 def _digest(*parts: str) -> str:
@@ -106,7 +106,8 @@ def _data_key(spark: SparkSession, data_dir: str) -> str:
     return _digest(os.path.abspath(data_dir) if "://" not in data_dir else data_dir, *sorted(files))
 
 
-def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def star_plan(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The computation of the dimensions and the fact over stored staging, not materialised."""
     s = staged_stored(spark, data_dir)
     animal, breed, time = warehouse.dim_animal(s), warehouse.dim_breed(s), warehouse.dim_time(s)
     fact = warehouse.fact_pet_outcomes(s, animal, breed, time)
@@ -117,11 +118,17 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def ingest_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_stays(spark, data_dir)
+    """The current export with its missing-value tokens as NULL, stored as ``raw.raw_intakes_outcomes``."""
+    stored = replace_table(raw_stays(spark, data_dir), "raw", "raw_intakes_outcomes")
+    log.info("raw export: %s rows, %s columns", stored.count(), len(stored.columns))
+    return stored
 
 
 def stage_pet_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging_plan(spark, data_dir)
+    """Replace ``staging.pet_features``; lines per species before and after the filter, and duplicates, are logged."""
+    stored = staged_stored(spark, data_dir, anew=True)
+    log_staging(raw_stays(spark, data_dir), stored)
+    return stored
 
 
 def source_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +168,8 @@ def header_binding_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging of the older export; the headers bound to its fields are logged."""
+    log.info("headers of the older export: %s", staging.bind_headers(raw_legacy(spark, data_dir).columns))
     return staged_legacy(spark, data_dir)
 
 
@@ -169,11 +178,15 @@ def union_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_outcome_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging with each stay's latest outcome update applied; unmatched updates are logged."""
+    """Replace ``staging.pet_features`` by staging with each stay's latest outcome update; unmatched updates are logged.
+
+    Always starts from the export, so the same updates give the same table again.
+    """
     updates = read_export(spark, table_path(data_dir, "outcome_updates"))
     raw = raw_stays(spark, data_dir)
     log.info("outcome updates matching no stay: %s", staging.unmatched_updates(raw, updates).count())
-    return staging.stage_pet_features(staging.apply_outcome_updates(raw, updates), "row_order")
+    merged = staging.stage_pet_features(staging.apply_outcome_updates(raw, updates), "row_order")
+    return replace_table(merged, "staging", "pet_features")
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +194,10 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup.dedupe_keep_first(staged(spark, data_dir))
+    """Staging without exact duplicates; the number of rows removed is logged."""
+    rows = staged(spark, data_dir)
+    log.info("de-duplication removed %s rows", dedup.duplicate_count(rows).first()["duplicate_rows"])
+    return dedup.dedupe_keep_first(rows)
 
 
 def repeated_id_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,31 +212,34 @@ def jdbc_transfer_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_staging(staged(spark, data_dir))
+    """The report of the nine checks; how many passed and failed is logged."""
+    report = quality.validate_staging(staged(spark, data_dir))
+    log.info("quality checks: %s", report.agg(F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("failed")).first().asDict())
+    return report
 
 
 def dim_animal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_animal(staged(spark, data_dir))
+    return replace_table(warehouse.dim_animal(staged(spark, data_dir)), "mart", "dim_animal")
 
 
 def dim_breed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_breed(staged(spark, data_dir))
+    return replace_table(warehouse.dim_breed(staged(spark, data_dir)), "mart", "dim_breed")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_time(staged(spark, data_dir))
+    return replace_table(warehouse.dim_time(staged(spark, data_dir)), "mart", "dim_time")
 
 
 def fact_pet_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir)["fact_pet_outcomes"]
+    return replace_table(star_plan(spark, data_dir)["fact_pet_outcomes"], "mart", "fact_pet_outcomes")
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_primary_keys(spark, _star(spark, data_dir))
+    return quality.check_primary_keys(spark, star_plan(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_foreign_keys(spark, _star(spark, data_dir))
+    return quality.check_foreign_keys(spark, star_plan(spark, data_dir))
 
 
 def _warehouse_location(spark: SparkSession) -> str:
@@ -245,30 +264,34 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.outcome_summary(staged(spark, data_dir))
+    """Monthly outcomes per species, stored as ``mart.pet_outcome_summary``."""
+    stored = replace_table(marts.outcome_summary(staged(spark, data_dir)), "mart", "pet_outcome_summary")
+    return stored.orderBy("outcome_year", "outcome_month", "animal_type")
 
 
 def build_breed_adoption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.breed_adoption_summary(staged(spark, data_dir))
+    """Adoption figures per breed, stored as ``mart.breed_adoption_summary``."""
+    stored = replace_table(marts.breed_adoption_summary(staged(spark, data_dir)), "mart", "breed_adoption_summary")
+    return stored.orderBy(F.col("adoption_rate").desc(), "animal_type", "breed")
 
 
 def adoptions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
+    star = star_plan(spark, data_dir)
     return marts.adoptions_by_month(star["fact_pet_outcomes"], star["dim_time"])
 
 
 def outcomes_by_animal(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
+    star = star_plan(spark, data_dir)
     return marts.outcomes_by_animal(star["fact_pet_outcomes"], star["dim_animal"])
 
 
 def top_breeds(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    star = _star(spark, data_dir)
+    star = star_plan(spark, data_dir)
     return marts.top_breeds(star["fact_pet_outcomes"], star["dim_breed"], limit)
 
 
 def avg_stay_by_animal(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = _star(spark, data_dir)
+    star = star_plan(spark, data_dir)
     return marts.avg_stay_by_animal(star["fact_pet_outcomes"], star["dim_animal"])
 
 
@@ -309,7 +332,7 @@ def approx_top_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_data.require_rows(training(spark, data_dir))
+    return training_stored(spark, data_dir, anew=True)
 
 
 def horizon_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,8 +544,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_export(spark, table_path(data_dir, "adoption_requests"))
-    return scoring.validate_requests(requests).select("request_id", "errors", "is_valid")
+    """Every request with its errors; rejected requests and their reasons are written aside."""
+    checked = scoring.validate_requests(read_export(spark, table_path(data_dir, "adoption_requests")))
+    _write_rejected(spark, checked, "request_id", "adoption_requests", data_dir)
+    return checked.select("request_id", "errors", "is_valid")
 
 
 def _write_rejected(spark: SparkSession, checked: DataFrame, id_col: str, name: str, data_dir: str) -> None:

@@ -1,16 +1,17 @@
 """Dense 1..N numbering of rows in the order of a numeric key, without a one-task window.
 
-The key range is cut into equal-width buckets whose number follows the row
-count (and is at least four per core). Each bucket is numbered by a window partitioned on the bucket; a small
-table of bucket sizes (one row per bucket, bounded by the bucket count) gives
-each bucket its offset. Every step is a pure function of the data, so a
-recomputed task after an executor loss yields the same numbers.
+The rows are cut into buckets at measured quantiles of the key, so that a few
+far keys don't crowd all others together. Each bucket is a partition of its
+own and is numbered by a window; a small table of bucket sizes gives it its
+offset. The cuts are constants of the plan, so a recomputed task after an
+executor loss yields the same numbers.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,15 @@ from shelterlake.session import checkpoint_root
 ROWS_PER_BUCKET = 2_000_000
 
 
+def _cuts(df: DataFrame, order_col: str, buckets: int) -> list[float]:
+    """Distinct keys that cut ``df`` into about equal parts, each off by a tenth of a part at most."""
+    shares = [i / buckets for i in range(1, buckets)]
+    if not shares:
+        return []
+    found = df.agg(F.percentile_approx(order_col, shares, max(10_000, 10 * buckets))).first()[0]
+    return sorted({float(key) for key in found or []})
+
+
 def dense_positions(
     df: DataFrame,
     order_col: str,
@@ -30,39 +40,31 @@ def dense_positions(
 
     Rows with equal keys take consecutive positions, ordered by the
     ``tiebreak`` columns if given, else in an unspecified order. NULL keys
-    sort last.
+    sort last. Rows with equal keys share a task, so the key should be nearly
+    unique.
     """
-    stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    n = df.count()
     if n == 0:
         return df.withColumn(id_col, F.lit(None).cast("long"))
-    lo = 0 if lo is None else lo
-    hi = 0 if hi is None else hi
     # Several buckets per core so the numbering window and the row-level work
     # evaluated after it run in parallel; beyond that, one per rows_per_bucket.
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(1, min(n, max(math.ceil(n / rows_per_bucket), 4 * parallelism)))
-    span = float(hi - lo + 1)
-    key = F.col(order_col)
-    bucket = (
-        F.when(key.isNull(), F.lit(buckets))
-        .otherwise(F.least(F.floor((key - F.lit(lo)).cast("double") / F.lit(span) * buckets), F.lit(buckets - 1)))
-        .cast("int")
-    )
-    tagged = df.withColumn("_bucket", bucket)
+    cuts = _cuts(df, order_col, min(n, max(math.ceil(n / rows_per_bucket), 4 * parallelism)))
+    # Bucketizer finds the bucket by binary search; it needs at least one cut.
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
+    nulls = len(splits) - 1
+    tagged = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep").transform(df)
+    tagged = tagged.withColumn("_bucket", F.coalesce("_bucket", F.lit(nulls)).cast("int"))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # An explicit partition count keeps adaptive execution from merging the
-    # buckets into a few byte-sized partitions: the rows are small but the
-    # work done on them after numbering is not.
-    spread = tagged.repartition(buckets, "_bucket")
+    # Partitions by number keep adaptive execution from merging the buckets:
+    # the rows are small but the work done on them after numbering is not.
+    spread = tagged.repartitionById(nulls + 1, F.col("_bucket"))
     offsets = sizes.select(
         "_bucket",
         (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
     )
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(order_col).asc_nulls_last(), *tiebreak))
-    # ``offsets`` has at most buckets + 1 rows, fixed above from the row count.
+    # ``offsets`` has one row per bucket, and their number is fixed above.
     return (
         spread.withColumn("_rn", within)
         .join(F.broadcast(offsets), "_bucket")

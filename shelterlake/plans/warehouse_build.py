@@ -72,23 +72,27 @@ def build_star_schema(spark: SparkSession, staged: DataFrame, location: str) ->
     return written
 
 
-def stage_into_layer(spark: SparkSession, raw_t: DataFrame, report: BuildReport, dedupe: bool = False) -> DataFrame:
-    """Stage the stored raw table, record the species audit and duplicates, quarantine
-    out-of-scope lines, optionally drop exact duplicates, and replace the staging table."""
-    report.audit = staging.scope_filter_audit(raw_t).collect()
-    for r in report.audit:
+def log_staging(raw: DataFrame, staged: DataFrame) -> tuple[list, dict]:
+    """Log and return the lines per species before and after the filter, and the duplicates in staging."""
+    audit = staging.scope_filter_audit(raw).collect()
+    for r in audit:
         log.info("species %s: %s lines, %s kept", r["animal_type"], r["rows_before"], r["rows_after"])
+    duplicates = dedup.duplicate_count(staged).first().asDict()
+    log.info("staged rows %(staged_rows)s, surplus duplicate rows %(duplicate_rows)s", duplicates)
+    return audit, duplicates
+
+
+def stage_into_layer(raw_t: DataFrame, report: BuildReport, dedupe: bool = False) -> DataFrame:
+    """Replace the staging table and the table of out-of-scope lines; with ``dedupe``,
+    the rows before de-duplication are kept as ``pet_features_all``."""
     quarantined = staging.quarantine_reasons(raw_t, "row_order").where("quarantined")
     replace_table(quarantined, "staging", "quarantined_lines")
-    staged = staging.stage_pet_features(raw_t)
-    stored = replace_table(staged, "staging", "pet_features_all")
-    report.duplicates = dedup.duplicate_count(stored).first().asDict()
-    log.info("staged rows %(staged_rows)s, surplus duplicate rows %(duplicate_rows)s", report.duplicates)
+    staged = replace_table(staging.stage_pet_features(raw_t), "staging", "pet_features_all" if dedupe else "pet_features")
+    report.audit, report.duplicates = log_staging(raw_t, staged)
     if dedupe:
-        kept = dedup.dedupe_keep_first(stored)
         log.info("de-duplication removed %s rows", report.duplicates["duplicate_rows"])
-        return replace_table(kept, "staging", "pet_features")
-    return replace_table(stored, "staging", "pet_features")
+        staged = replace_table(dedup.dedupe_keep_first(staged), "staging", "pet_features")
+    return staged
 
 
 def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, dedupe: bool = False) -> BuildReport:
@@ -102,7 +106,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, dedupe:
         report.row_counts["raw_intakes_outcomes"] = raw_t.count()
         log.info("raw export: %s rows, %s columns", report.row_counts["raw_intakes_outcomes"], len(raw_t.columns))
 
-        staged = stage_into_layer(spark, raw_t, report, dedupe)
+        staged = stage_into_layer(raw_t, report, dedupe)
         report.row_counts["pet_features"] = staged.count()
 
         checks = quality.validate_staging(staged).collect()

@@ -38,10 +38,27 @@ def write_versioned(tables: dict[str, DataFrame], layer: str, location: str) ->
 
 
 def repoint(spark: SparkSession, layer: str, paths: dict[str, str]) -> None:
-    """Register each table of ``layer`` at its newly written location."""
+    """Register each table of ``layer`` at its newly written location; if one fails, all return to their old one."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    for name, path in paths.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    before = {name: _location(spark, layer, name) for name in paths}
+    try:
+        for name, path in paths.items():
+            _register(spark, layer, name, path)
+    except Exception:
+        for name, path in before.items():
+            _register(spark, layer, name, path)
+        raise
+
+
+def _location(spark: SparkSession, layer: str, name: str) -> str | None:
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
+        return None
+    return spark.sql(f"DESCRIBE FORMATTED `{layer}`.`{name}`").where("col_name = 'Location'").first()["data_type"]
+
+
+def _register(spark: SparkSession, layer: str, name: str, path: str | None) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    if path is not None:
         spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
 
 

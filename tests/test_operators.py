@@ -28,6 +28,12 @@ def test_dense_positions_match_a_global_row_number(spark):
     assert same_rows(got, expected)
 
 
+def test_one_far_key_does_not_crowd_the_others_into_one_task(spark):
+    df = spark.range(20_000).union(spark.range(10**12, 10**12 + 1)).withColumnRenamed("id", "k")
+    sizes = dense_positions(df, "k", "pos").groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 2_000
+
+
 def test_source_row_ids_are_dense_whatever_the_partitioning(spark, sf_small):
     raw = jobs.raw_stays(spark, sf_small)
     for parts in (1, 5):

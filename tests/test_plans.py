@@ -14,7 +14,7 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", [
-    "stage_pet_features", "build_training_dataset", "fact_pet_outcomes", "repeat_intake_history",
+    "staging_plan", "training", "repeat_intake_history",
     "daily_shelter_population", "export_dropdown_options", "notebook_value_counts", "validate_requests",
 ])
 def test_no_python_evaluation(spark, sf_small, name):
@@ -23,15 +23,21 @@ def test_no_python_evaluation(spark, sf_small, name):
 
 
 def test_fact_joins_dimensions_by_broadcast(spark, sf_small):
-    df = jobs.fact_pet_outcomes(spark, sf_small)
+    df = jobs.star_plan(spark, sf_small)["fact_pet_outcomes"]
     df.collect()
     plan = plan_of(df)
+    assert not any(node in plan for node in PYTHON_NODES)
     assert plan.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in plan
 
 
 def test_staging_numbering_is_partitioned(spark, sf_small):
     plan = plan_of(jobs.staging_plan(spark, sf_small))
-    assert "hashpartitioning(_bucket" in plan
+    assert "shufflepartitionidpassthrough(direct_shuffle_partition_id(_bucket" in plan
     window_parts = [line for line in plan.splitlines() if "Window [row_number()" in line]
     assert window_parts and all("_bucket" in line for line in window_parts)
+
+
+def test_later_jobs_read_only_their_columns_of_stored_staging(spark, sf_small):
+    plan = plan_of(jobs.repeated_id_stats(spark, sf_small))
+    assert "ReadSchema: struct<animal_id:string>" in plan
