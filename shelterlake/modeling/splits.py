@@ -2,8 +2,8 @@
 
 Each row gets a 60-bit key from ``md5("<seed>:<id>")``. Within each stratum
 the rows with the smallest keys, up to the stratum's quota, form the test
-part. Positions come from ``dense_positions``, whose buckets are equal ranges
-of the uniformly spread hash, so every task gets a similar share and no
+part. Positions come from ``dense_positions``, whose buckets are equal shares
+of the rows in the order of that key, so every task gets as many and no
 stratum is sorted in one task.
 """
 
