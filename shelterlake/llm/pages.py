@@ -17,6 +17,7 @@ from shelterlake.llm.labelled_pages import labelled_pages
 from shelterlake.llm.storage import read_table
 
 UNSEEN = frozenset("script style template noscript head title svg math iframe object select option textarea button".split())
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
@@ -67,7 +68,14 @@ class BlockReader(HTMLParser):
             self.blocks.append(Block(text, around.marks, around.tag, self.linked, around.is_main))
         self.words, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        """End a head whose end tag is left out, as HTML allows."""
+        if self.open[-1].tag == "head":
+            self.close_from(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag not in INLINE:
             self.finish_block()
         if tag == "br":
@@ -101,6 +109,8 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         if not self.unseen:
             self.words.append(data)
             if any(e.tag == "a" for e in self.open[-3:]):
