@@ -20,6 +20,11 @@ def _empty(kind: str) -> Column:
     return F.array().cast(kind)
 
 
+def _word_before(gap: Column) -> Column:
+    """The last word of ``gap`` after any white space; read backwards, so that the search is bound to one place."""
+    return F.reverse(F.regexp_extract(F.reverse(gap), r"^\s*+(\S*+)", 1))
+
+
 def find_all(text: Column, pattern: str, hint: str) -> Column:
     """All leftmost non-overlapping matches of ``pattern``: start, end (code points, exclusive), the word before, the match.
 
@@ -30,7 +35,7 @@ def find_all(text: Column, pattern: str, hint: str) -> Column:
     """
     pieces = F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, found: F.struct(F.length(gap).alias("gap"), F.substring_index(F.rtrim(gap), " ", -1).alias("before"), found.alias("found")),
+        lambda gap, found: F.struct(F.length(gap).alias("gap"), _word_before(gap).alias("before"), found.alias("found")),
     )
 
     def one(state: Column, piece: Column) -> Column:
