@@ -1,4 +1,4 @@
-"""Personal data: fixed patterns, and further identifiers found through the words that precede known ones.
+"""Personal data: fixed patterns, and further identifiers found through the phrases that stand beside known ones.
 
 DataFrame functions only on the whole path.
 """
@@ -15,6 +15,7 @@ from shelterlake.llm.storage import pinned, read_table
 ROUNDS = 3
 MIN_CONFIDENCE = 0.5
 MIN_INSTANCES = 3
+CUE_WORDS = 3
 
 KINDS = ("email", "ip", "card", "phone")
 # Where a run of characters can't lead to a match, no later start within the run can either.
@@ -29,6 +30,8 @@ IDENTIFIER = (
     rf"{PHONE}|(?<!\S)[0-9](?:[\x20-]?[0-9])++(?=[.,;:!?)]?+(?:\s|$))"
     r"|(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 )
+# What is no letter at the beginning or the end of a word; a word without letters as a whole.
+OUTER = r"(?<!\S)[^\p{L}\s]++|(?<=\p{L})[^\p{L}\s]++(?!\S)"
 
 
 def _digits(found: Column) -> Column:
@@ -53,10 +56,10 @@ def _known(text: Column) -> Column:
     )
     found = []
     for number, (kind, pattern, hint, valid) in enumerate(checks):
-        spans = F.filter(find_all(text, pattern, hint), lambda s: valid(s["found"]))
+        spans = F.filter(find_all(text, pattern, hint, CUE_WORDS), lambda s: valid(s["found"]))
         found.append(F.transform(spans, lambda s: F.struct(
             F.lit(number).alias("number"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-            s["before"].alias("before"), s["found"].alias("found"),
+            s["before"].alias("before"), s["after"].alias("after"), s["found"].alias("found"),
         )))
     return F.concat(*found)
 
@@ -66,45 +69,68 @@ def _candidates(text: Column) -> Column:
     unknown = lambda s: (
         (F.length(_digits(s["found"])) >= 5) | s["found"].contains("@")
     ) & ~s["found"].rlike(rf"{EMAIL}|{IP}") & ~_valid_card(s["found"]) & ~(s["found"].startswith("+") & _valid_phone(s["found"]))
-    return F.filter(find_all(text, IDENTIFIER, "[0-9@]"), unknown)
+    return F.filter(find_all(text, IDENTIFIER, "[0-9@]", CUE_WORDS), unknown)
 
 
-def _cue(before: Column) -> Column:
-    """The word before an identifier, without case and punctuation."""
-    return F.regexp_replace(F.lower(before), r"^[^\p{L}]++|[^\p{L}]++$", "")
+def _words(text: Column) -> Column:
+    """The words of a text that have letters, without case and outer punctuation."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), OUTER, ""), r"\s+"), "")
+
+
+def _cues(span: Column) -> Column:
+    """The phrases of one to ``CUE_WORDS`` words right before a span, marked ``<``, and right after it, marked ``>``."""
+    before, after = _words(span["before"]), _words(span["after"])
+    phrase = lambda side, words, start, n: F.when(F.size(words) >= n, F.concat(F.lit(side), F.array_join(F.slice(words, start, n), " ")))
+    sizes = range(1, CUE_WORDS + 1)
+    return F.array_compact(F.array(*(phrase("<", before, -n, n) for n in sizes), *(phrase(">", after, 1, n) for n in sizes)))
+
+
+def _phrases(docs: DataFrame) -> DataFrame:
+    """Every ``phrase`` of one to ``CUE_WORDS`` words, as often as it occurs."""
+    words = docs.select(_words(F.col("text")).alias("words"))
+    names = [f"w{i}" for i in range(CUE_WORDS)]
+    ahead = words.select(*(F.slice("words", i + 1, F.size("words")).alias(name) for i, name in enumerate(names)))
+    rows = ahead.select(F.explode(F.arrays_zip(*names)).alias("w")).select("w.*")
+    longer = [F.concat(*(part for name in names[:n] for part in (F.lit(" "), F.col(name)))) for n in range(1, CUE_WORDS + 1)]
+    return rows.select(F.explode(F.array(*longer)).alias("phrase")).select(F.substring("phrase", 2, 1 << 30).alias("phrase"))
 
 
 def _discover(scanned: DataFrame, docs: DataFrame, rounds: int, min_confidence: float, min_instances: int) -> DataFrame:
-    """``(doc_id, version, more)``: spans of identifiers that follow trusted cues.
+    """``(doc_id, version, more)``: spans of identifiers beside trusted cues.
 
-    Cues and identifiers form a graph. A cue's confidence is the share of all
-    its occurrences in the corpus that precede a believed identifier; an
+    Cues, the phrases right before or after an identifier, and identifiers
+    form a graph. A cue's confidence is the share of all occurrences of its
+    phrase in the corpus that stand beside a believed identifier; an
     identifier is believed as far as its best cue, and known ones fully. A few
-    rounds carry belief from known identifiers over cues to unseen ones.
+    rounds carry belief from known identifiers over cues to unseen ones. The
+    most trusted cue of an occurrence gives its kind.
     """
     place = ["doc_id", "version"]
-    known = scanned.select(*place, F.explode("known").alias("s")).select(_cue(F.col("s.before")).alias("cue"), F.col("s.found").alias("found"), F.col("s.number").alias("number"))
+    known = scanned.select(F.explode("known").alias("s")).select(F.explode(_cues(F.col("s"))).alias("cue"), "s.found", "s.number")
     unseen = pinned(scanned.select(*place, F.explode("candidates").alias("s")).select(
-        *place, _cue(F.col("s.before")).alias("cue"), "s.found", "s.start", "s.end"
-    ).where("cue <> ''"))
+        *place, F.explode(_cues(F.col("s"))).alias("cue"), "s.found", "s.start", "s.end"
+    ))
     edges = pinned(
-        known.where("cue <> ''").groupBy("cue", "found", "number").agg(F.count("*").alias("n"))
+        known.groupBy("cue", "found", "number").agg(F.count("*").alias("n"))
         .unionByName(unseen.groupBy("cue", "found").agg(F.count("*").alias("n")).withColumn("number", F.lit(None).cast("int")))
     )
-    cues = edges.groupBy("cue").agg(F.countDistinct("found").alias("n_found")).where(F.col("n_found") >= min_instances).select("cue")
-    words = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).select(_cue(F.col("word")).alias("cue"))
-    totals = pinned(words.join(small(pinned(cues)), "cue", "left_semi").groupBy("cue").agg(F.count("*").alias("total")))
-    edges = pinned(edges.join(totals, "cue"))
+    cues = edges.groupBy("cue").agg(F.countDistinct("found").alias("n_found")).where(F.col("n_found") >= min_instances)
+    cues = pinned(cues.select("cue", F.substring("cue", 2, 1 << 30).alias("phrase")))
+    totals = _phrases(docs).join(small(cues.select("phrase").distinct()), "phrase", "left_semi").groupBy("phrase").agg(F.count("*").alias("total"))
+    totals = pinned(cues.join(totals, "phrase").select("cue", "total"))
+    edges = pinned(edges.join(small(totals), "cue"))
     belief = edges.select("found").distinct().withColumn("belief", F.lit(0.0))
     for _ in range(rounds):
         rated = edges.join(belief, "found").withColumn("belief", F.when(F.col("number").isNotNull(), 1.0).otherwise(F.col("belief")))
         kind = F.max_by("number", F.when(F.col("number").isNotNull(), F.col("n")))
         trust = pinned(rated.groupBy("cue").agg((F.sum(F.col("n") * F.col("belief")) / F.first("total")).alias("confidence"), kind.alias("number")))
-        belief = pinned(edges.drop("number").join(trust, "cue").groupBy("found").agg(F.max(F.least("confidence", F.lit(1.0))).alias("belief")))
-    trusted = trust.where((F.col("confidence") >= min_confidence) & F.col("number").isNotNull()).select("cue", "number")
+        belief = pinned(edges.drop("number").join(small(trust), "cue").groupBy("found").agg(F.max(F.least("confidence", F.lit(1.0))).alias("belief")))
+    trusted = pinned(trust.where((F.col("confidence") >= min_confidence) & F.col("number").isNotNull()))
+    best = F.max(F.struct("confidence", "number"))["number"].alias("number")
+    beside = unseen.join(small(trusted), "cue").groupBy(*place, "start", "end").agg(best)
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("number") + 1)
     span = F.struct("number", "start", "end", kind.alias("kind"))
-    return unseen.join(trusted, "cue").groupBy(*place).agg(F.collect_set(span).alias("more"))
+    return beside.groupBy(*place).agg(F.collect_set(span).alias("more"))
 
 
 def find_personal_data(
@@ -113,10 +139,11 @@ def find_personal_data(
     """``(doc_id, known, spans)`` for every row of ``docs(doc_id, text)``: arrays of number, start, end and kind.
 
     ``known`` has e-mail and IP addresses, card and phone numbers by fixed
-    patterns. ``spans`` adds identifiers of other forms that follow a word
-    which, wherever it occurs in the corpus, mostly precedes such data: after
-    many phone numbers behind "call", an unusual number behind "call" counts
-    as one. A word needs ``min_instances`` different identifiers behind it.
+    patterns. ``spans`` adds identifiers of other forms right after or before a
+    phrase of one to three words which, wherever it occurs in the corpus,
+    mostly stands there beside such data: after many phone numbers behind "my
+    number is", an unusual number behind it counts as one. A phrase needs
+    ``min_instances`` different identifiers beside it.
 
     Both are sorted by kind and then start, which counts code points. Null and
     empty texts have no spans; repeated rows are searched each; an empty table

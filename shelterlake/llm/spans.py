@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FOUND = "array<struct<start:int,end:int,before:string,found:string>>"
+FOUND = "array<struct<start:int,end:int,before:string,after:string,found:string>>"
 AT_ONCE = 256
 
 
@@ -20,28 +20,38 @@ def _empty(kind: str) -> Column:
     return F.array().cast(kind)
 
 
-def _word_before(gap: Column) -> Column:
-    """The last word of ``gap`` after any white space; read backwards, so that the search is bound to one place."""
-    return F.reverse(F.regexp_extract(F.reverse(gap), r"^\s*+(\S*+)", 1))
+def _last_words(gap: Column, n: int) -> Column:
+    """The last ``n`` words of ``gap``; read backwards, so that the search is bound to one place."""
+    return F.reverse(F.regexp_extract(F.reverse(gap), rf"^\s*+(\S*+(?:\s++\S++){{0,{n - 1}}})", 1)) if n else F.lit("")
 
 
-def find_all(text: Column, pattern: str, hint: str) -> Column:
-    """All leftmost non-overlapping matches of ``pattern``: start, end (code points, exclusive), the word before, the match.
+def _first_words(gap: Column, n: int) -> Column:
+    """The first ``n`` words of ``gap``, without the rest of a word that began before it."""
+    return F.regexp_extract(gap, rf"^\S*+\s*+((?:\S++\s*+){{0,{n}}})", 1) if n else F.lit("")
+
+
+def find_all(text: Column, pattern: str, hint: str, words: int = 0) -> Column:
+    """All leftmost non-overlapping matches of ``pattern``: start, end (code points, exclusive), up to ``words`` words before and after, the match.
 
     Only texts that match ``hint``, a cheaper pattern without which there is
     no match, are searched. The text is split at the matches, and the lengths
     of the pieces are summed up, 256 at a time: appending to one long array
     would copy it for every match. Null gives an empty array.
     """
+    def sides(gaps: Column) -> Column:
+        return F.zip_with(gaps, F.slice(gaps, 2, F.size(gaps)), lambda gap, following: F.struct(
+            F.length(gap).alias("gap"), _last_words(gap, words).alias("before"), _first_words(following, words).alias("after")
+        ))
+
     pieces = F.zip_with(
-        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, found: F.struct(F.length(gap).alias("gap"), _word_before(gap).alias("before"), found.alias("found")),
+        bound(F.split(text, pattern, -1), sides), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda side, found: F.struct(side["gap"].alias("gap"), side["before"].alias("before"), side["after"].alias("after"), found.alias("found")),
     )
 
     def one(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["gap"]
         end = start + F.length(piece["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["before"].alias("before"), piece["found"].alias("found"))
+        span = F.struct(start.alias("start"), end.alias("end"), piece["before"].alias("before"), piece["after"].alias("after"), piece["found"].alias("found"))
         return F.struct(end.alias("at"), F.concat(state["done"], F.array(span)).alias("done"))
 
     def several(state: Column, block: Column) -> Column:
