@@ -126,6 +126,17 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     return docs.withColumn("simhash", simhash("text"))
 
 
+def _labels(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(code, component, component_id)`` for each distinct ``simhash`` of ``prints(doc_id, simhash)``; component is a code of the group."""
+    codes = pinned(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
+    groups = connected_components(similar_codes(codes, max_bits))
+    members = codes.join(groups, codes["simhash"] == groups["node"], "left").select(
+        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
+    )
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return members.join(smallest, "component").select(F.col("simhash").alias("code"), "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, simhash, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -140,25 +151,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     An empty table gives an empty result.
     """
     prints = pinned(with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash"))
-    codes = pinned(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(similar_codes(codes, max_bits))
-    members = codes.join(groups, codes["simhash"] == groups["node"], "left").select(
-        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
-    )
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = members.join(smallest, "component").select(F.col("simhash").alias("code"), "component_id")
+    labels = _labels(prints, max_bits)
     return prints.join(labels, prints["simhash"] == labels["code"]).select("doc_id", "simhash", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` reduced to the row with the smallest ``doc_id`` of each near-duplicate group.
 
-    Of several rows with that same ``doc_id`` one stays. Rows without a
-    ``doc_id`` count as after all others.
+    Exactly one row of each group stays, also where rows of several groups
+    share a ``doc_id``. Rows without one count as after all others.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"])).drop("kept_id").dropDuplicates(["doc_id"])
+    version = F.xxhash64("text")
+    prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash", version.alias("version"))
+    prints = pinned(prints)
+    labels = _labels(prints, max_bits)
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "version")
+    first = prints.join(labels, prints["simhash"] == labels["code"]).groupBy("component").agg(F.min(row).alias("row"))
+    first = first.select(F.col("component").alias("_component"), F.col("row.doc_id").alias("_doc_id"), F.col("row.version").alias("_version"))
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_doc_id"]) & (F.xxhash64(docs["text"]) == first["_version"]))
+    return kept.dropDuplicates(["_component"]).drop("_component", "_doc_id", "_version")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,12 @@ def test_repeated_rows_and_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_groups_with_equal_or_no_ids_keep_a_row_each(spark):
+    rows = [(None, "a b c d"), (None, "other words here"), (7, "the third text of all"), (7, "and now a fourth one"), (7, "and now a fourth one")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(set(rows), key=str)
+
+
 def test_components_of_long_chain_and_hub(spark, monkeypatch):
     edges = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 5000)]
     nodes = sorted({n for e in edges for n in e})
