@@ -51,12 +51,12 @@ def _weak(text: Column) -> Column:
 def _completed(scanned: DataFrame, scope: int) -> DataFrame:
     """``(doc_id, version, more)``: weak parts with a complementary part at most ``scope`` characters away.
 
-    A weak key counts beside an access identifier or a user, a user or an
-    endpoint beside a secret. Only parts of neighbouring stretches of a text
+    A weak key counts beside an access identifier, a user or an endpoint, and
+    a user or an endpoint beside a secret. Only parts of neighbouring stretches of a text
     meet in the join, so its work follows the number of parts.
     """
     place = ["doc_id", "version"]
-    secret, identifier = ("assign", "hex", "key"), ("access", "user")
+    secret, identifier = ("assign", "hex", "key"), ("access", "user", "endpoint")
     with_weak = scanned.where(F.size("weak") > 0)
     parts = pinned(with_weak.select(*place, F.explode(F.concat("known", "weak")).alias("s")).distinct())
     stretch = F.floor(F.col("s.start") / scope)
