@@ -16,7 +16,7 @@ from shelterlake.llm.storage import read_table
 PIECE = r"[^.!?]{1,60}+[.!?]*+|[.!?]++"
 LANES = 4
 COORDINATES = 128
-LANE, COORDINATE = 1 << 32, 1 << 16
+WIDTH = 1 << 32
 FIRST = -(1 << 63)
 
 
@@ -31,15 +31,14 @@ def subtract_fingerprints(a: Column, b: Column) -> Column:
 
 
 def _wrapped(vector: Column) -> Column:
-    """Lanes from 0 to 2^32 - 1; coordinates, modulo 2^16, from -2^15 on."""
-    half = COORDINATE // 2
-    return F.transform(vector, lambda x, i: F.when(i < LANES, F.pmod(x, F.lit(LANE))).otherwise(F.pmod(x + half, F.lit(COORDINATE)) - half))
+    """All modulo 2^32: lanes from 0 on, coordinates from -2^31 on."""
+    half = WIDTH // 2
+    return F.transform(vector, lambda x, i: F.when(i < LANES, F.pmod(x, F.lit(WIDTH))).otherwise(F.pmod(x + half, F.lit(WIDTH)) - half))
 
 
 def to_hex(fingerprint: Column) -> Column:
-    """A fingerprint as text: eight digits for each lane, four for each coordinate."""
-    digits = lambda x, i: F.when(i < LANES, F.lpad(F.hex(F.pmod(x, F.lit(LANE))), 8, "0")).otherwise(F.lpad(F.hex(F.pmod(x, F.lit(COORDINATE))), 4, "0"))
-    return F.lower(F.array_join(F.transform(fingerprint, digits), ""))
+    """A fingerprint as text: eight digits for each lane and each coordinate."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(F.pmod(x, F.lit(WIDTH))), 8, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -56,7 +55,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
 
     Four lanes take the two 64-bit hashes of the whole paragraph, modulo
     2^32: they tell whether two multisets of paragraphs are equal in any
-    order. Of the other 128 coordinates, modulo 2^16, each goes up or down by
+    order. Of the other 128 coordinates, modulo 2^32 too, each goes up or down by
     one for each sentence of the paragraph: they tell how much two texts
     share. Inserting or deleting paragraphs adds or subtracts their
     fingerprint. Rows with equal keys count as one text.
@@ -66,9 +65,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     begins = F.coalesce("place", F.lit(0)) == 0
     whole = lambda salt: F.when(begins, F.xxhash64(F.lit(salt), "paragraph")).otherwise(F.lit(0).cast("long"))
     hashed = pieces.select(*keys, whole(1).alias("w1"), whole(2).alias("w2"), F.xxhash64(F.lit(3), "piece").alias("p1"), F.xxhash64(F.lit(4), "piece").alias("p2"))
-    low = F.lit(LANE - 1)
+    low = F.lit(WIDTH - 1)
     lanes = [F.sum(part) for w in ("w1", "w2") for part in (F.col(w).bitwiseAND(low), F.shiftrightunsigned(w, 32))]
-    both = F.lit(LANE + 1)  # counts one bit in each half of a sum
+    both = F.lit(WIDTH + 1)  # counts one bit in each half of a sum
     pairs = [F.sum(F.shiftrightunsigned(p, i).bitwiseAND(both)) for p in ("p1", "p2") for i in range(32)]
     sums = [s.alias(f"s{i}") for i, s in enumerate([*lanes, *pairs])]
     summed = hashed.groupBy(*keys).agg(F.count("*").alias("n"), *sums)
