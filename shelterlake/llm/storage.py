@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read back.
 
     Unlike ``checkpoint()`` the copy is columnar and compressed, so it suits
@@ -22,7 +22,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = checkpoint_path(spark, "intermediate", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
