@@ -24,7 +24,7 @@ from shelterlake.llm.storage import read_table, stored
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
-BYTES_IN_BLOCK = 8 << 20
+BYTES_IN_BLOCK = 2 << 20
 GAP = -1
 
 WORD, SPACE, STOP = 0, 1, 2
