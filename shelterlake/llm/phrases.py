@@ -2,10 +2,14 @@
 
 The occurrences of phrases of one length form a relation, sorted by piece of text and
 position and stored in blocks. Occurrences one position apart are joined to phrases
-one word longer. These are counted over all blocks, and only the occurrences of
-frequent ones are stored for the next length. A block's relation is one array of
-phrase numbers in text order, with a gap wherever two neighbours aren't adjacent,
-so the merge join is a comparison of neighbours.
+one word longer, which are counted over all blocks. Only occurrences of frequent
+phrases are kept for the next length.
+
+A block's relation is one array of phrases in text order, with a gap wherever two
+neighbours aren't adjacent, so the merge join is a comparison of neighbours. Phrases
+are known by 64-bit hashes. The semi-join with the frequent ones uses a bitmap of
+fixed size. What it lets through by mistake only costs work, since every
+count is made over all occurrences and tested exactly.
 """
 
 from __future__ import annotations
@@ -15,10 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelterlake.llm.simhash import hash_longs, hash_slices
 from shelterlake.llm.storage import read_table, stored
 
 MIN_COUNT = 100
@@ -26,6 +30,9 @@ MAX_WORDS = 5
 TOP = 2000
 BYTES_IN_BLOCK = 2 << 20
 GAP = -1
+BITMAP_BITS = 25
+
+RELATION = "relation binary, ids binary"
 
 WORD, SPACE, STOP = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -33,8 +40,8 @@ KINDS[list(b" \t")] = SPACE
 KINDS[list(b".,;:!?\n\v\f\r")] = STOP
 
 
-def _words(text: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """The words of ``text`` as numbers with gaps between pieces, the distinct words, and how often each occurs."""
+def _words(text: bytes) -> tuple[np.ndarray, pa.Array]:
+    """The words of ``text`` as numbers with gaps between pieces, and the distinct words."""
     raw = np.frombuffer(text.lower(), np.uint8)  # of bytes, so only A-Z change
     kinds = KINDS[raw]
     inside = np.concatenate(([False], kinds == WORD, [False]))
@@ -43,100 +50,96 @@ def _words(text: bytes) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
     letters = raw[inside[1:-1]]
     coded = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-    numbers = coded.indices.to_numpy()
-    piece = np.cumsum(kinds == STOP)[starts]
-    places = np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=piece[:1]) > 0)
+    stops = np.flatnonzero(kinds == STOP)
+    new_piece = np.diff(np.searchsorted(stops, starts), prepend=0) > 0
+    places = np.arange(len(starts)) + np.cumsum(new_piece)
     relation = np.full(places[-1] + 1 if len(places) else 0, GAP, np.int32)
-    relation[places] = numbers
-    return relation, coded.dictionary, np.bincount(numbers, minlength=len(coded.dictionary))
+    relation[places] = coded.indices.to_numpy()
+    return relation, coded.dictionary
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """``(block, lang, relation, words, counts)``: the word occurrences of some megabytes of text in one language each."""
+    """``(lang, relation, ids, words, counts)``: the word occurrences of some megabytes of text in one language each."""
+
+    def block(lang: str, texts: list[bytes]) -> pd.DataFrame:
+        relation, words = _words(b"\n".join(texts))
+        names = words.to_pylist()
+        letters = [w.encode() for w in names]
+        ends = np.cumsum([0, *map(len, letters)])
+        ids = hash_longs(hash_slices(lang.encode(), *np.array([[0], [len(lang.encode())]])), hash_slices(b"".join(letters), ends[:-1], ends[1:]))
+        counts = np.bincount(relation[relation != GAP], minlength=len(words))
+        columns = {"lang": lang, "relation": relation.tobytes(), "ids": ids.tobytes(), "words": names, "counts": counts}
+        return pd.DataFrame({c: [v] for c, v in columns.items()})
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for lang, texts in batch.groupby("lang").text:
                 waiting, size = [], 0
-                for text in [*texts, None]:
-                    if waiting and (text is None or size >= BYTES_IN_BLOCK):
-                        relation, words, counts = _words(b"\n".join(waiting))
-                        row = (number, lang, relation.tobytes(), words.to_numpy(zero_copy_only=False), counts)
-                        yield pd.DataFrame([row], columns=["block", "lang", "relation", "words", "counts"])
-                        number, waiting, size = number + 1, [], 0
-                    if text is not None:
-                        waiting.append(text.encode())
-                        size += len(waiting[-1])
+                for text in texts:
+                    waiting.append(text.encode())
+                    size += len(waiting[-1])
+                    if size >= BYTES_IN_BLOCK:
+                        yield block(lang, waiting)
+                        waiting, size = [], 0
+                if waiting:
+                    yield block(lang, waiting)
 
     filled = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return stored(filled.mapInPandas(read, "block long, lang string, relation binary, words array<string>, counts array<long>"), "zstd")
-
-
-def _without_loose_gaps(relation: np.ndarray) -> np.ndarray:
-    """``relation`` with runs of gaps shortened to one, and none at the beginning."""
-    filled = relation != GAP
-    return relation[filled | np.concatenate(([False], filled[:-1]))]
+    return stored(filled.mapInPandas(read, f"lang string, {RELATION}, words array<string>, counts array<long>"), "zstd")
 
 
-def _pairs(relation: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct phrases in ``relation``, and for each two neighbours their place and a number made of both."""
-    known = np.unique(relation[relation != GAP])
+def _neighbours(relation: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each two adjacent phrases their place and which distinct pair they are; then the first and second half of each pair."""
     places = np.flatnonzero((relation[:-1] != GAP) & (relation[1:] != GAP))
-    at = np.searchsorted(known, relation)
-    return known, places, at[places] * len(known) + at[places + 1]
+    pairs, which = np.unique(relation[places].astype(np.int64) * n_ids + relation[places + 1], return_inverse=True)
+    return places, which, pairs // max(n_ids, 1), pairs % max(n_ids, 1)
 
 
 def _joined(relations: DataFrame) -> DataFrame:
-    """``(block, left, right, n)``: the phrases one word longer in each block, by the two phrases that overlap in them."""
+    """``(left, right, n)``: the phrases one word longer in each block, by the two phrases that overlap in them."""
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, relation in zip(batch.block, batch.relation):
-                known, _, pairs = _pairs(np.frombuffer(relation, np.int64))
-                pairs, n = np.unique(pairs, return_counts=True)
-                if len(pairs):
-                    yield pd.DataFrame({"block": block, "left": known[pairs // len(known)], "right": known[pairs % len(known)], "n": n})
-
-    return relations.select("block", "relation").mapInPandas(join, "block long, left long, right long, n long")
-
+            for relation, ids in zip(batch.relation, batch.ids):
+                ids = np.frombuffer(ids, np.int64)
+                _, which, left, right = _neighbours(np.frombuffer(relation, np.int32), len(ids))
+                yield pd.DataFrame({"left": ids[left], "right": ids[right], "n": np.bincount(which, minlength=len(left))})
 
-def _only_frequent_words(blocks: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``(block, relation)`` of single words, as phrase numbers; ``chosen(block, words, ids)`` names the frequent ones."""
+    return relations.select("relation", "ids").mapInPandas(join, "left long, right long, n long")
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for r in batch.itertuples(index=False):
-                relation = np.frombuffer(r.relation, np.int32)
-                ids = np.full(relation.max() + 2, GAP, np.int64)  # the last one stays a gap, and gaps point to it
-                ids[r.words] = r.ids
-                yield pd.DataFrame({"block": [r.block], "relation": [_without_loose_gaps(ids[relation]).tobytes()]})
 
-    return stored(blocks.select("block", "relation").join(chosen, "block").mapInPandas(keep, "block long, relation binary"), "zstd")
+def _bitmap(groups: DataFrame) -> np.ndarray:
+    """Bits set at the last ``BITMAP_BITS`` bits of each ``id``; at most one row for every 64 of them is gathered."""
+    place = F.col("id").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    words = np.zeros(1 << BITMAP_BITS - 6, np.int64)
+    for at, bits in groups.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).collect():
+        words[at] = bits
+    return words.view(np.uint64)
 
 
-def _only_frequent(relations: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``(block, relation)`` of the longer phrases that ``chosen(block, lefts, rights, ids)`` names."""
+def _kept(relations: DataFrame, groups: DataFrame, longer: bool) -> DataFrame:
+    """``(relation, ids)`` with the occurrences of ``groups(id)`` only: of the same phrases, or of those one word ``longer``."""
+    bitmap = relations.sparkSession.sparkContext.broadcast(_bitmap(groups))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for r in batch.itertuples(index=False):
-                relation = np.frombuffer(r.relation, np.int64)
-                known, places, pairs = _pairs(relation)
-                wanted = np.searchsorted(known, r.lefts) * len(known) + np.searchsorted(known, r.rights)
-                order = np.argsort(wanted)
-                wanted, ids = wanted[order], r.ids[order]
-                at = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
-                longer = np.full(len(relation), GAP, np.int64)
-                longer[places] = np.where(wanted[at] == pairs, ids[at], GAP)
-                yield pd.DataFrame({"block": [r.block], "relation": [_without_loose_gaps(longer).tobytes()]})
-
-    return stored(relations.join(chosen, "block").mapInPandas(keep, "block long, relation binary"), "zstd")
-
-
-def _numbered(counted: DataFrame, min_count: int) -> DataFrame:
-    """The groups that occur ``min_count`` times or more, stored with a number ``id`` each."""
-    return stored(counted.where(F.col("a") >= min_count).withColumn("id", F.monotonically_increasing_id()))
+            for relation, ids in zip(batch.relation, batch.ids):
+                relation, ids = np.frombuffer(relation, np.int32), np.frombuffer(ids, np.int64)
+                if longer:
+                    places, which, left, right = _neighbours(relation, len(ids))
+                    ids = hash_longs(ids[left], ids[right])
+                    relation = np.full(len(relation), GAP, np.int32)
+                    relation[places] = which
+                place = ids.view(np.uint64) & np.uint64((1 << BITMAP_BITS) - 1)
+                frequent = (bitmap.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+                numbers = np.append(np.where(frequent, np.cumsum(frequent) - 1, GAP), GAP).astype(np.int32)
+                relation = numbers[relation]  # a gap points to the last number, a gap again
+                filled = relation != GAP
+                relation = relation[filled | np.concatenate(([False], filled[:-1]))]  # one gap is enough
+                yield pd.DataFrame({"relation": [relation.tobytes()], "ids": [ids[frequent].tobytes()]})
+
+    return stored(relations.select("relation", "ids").mapInPandas(keep, RELATION), "zstd")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
@@ -147,26 +150,23 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     largest count of a phrase one word longer that contains it (0 if none is frequent).
     """
     blocks = _blocks(docs)
-    found = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("word", "w"))
-    found = found.select("block", "lang", "word", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n"))
-    counted = found.groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+    found = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
+    counted = found.groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("a"))
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
 
     none = F.array().cast("array<long>")
-    level = _numbered(counted, min_count).select("*", F.col("phrase").alias("last"), none.alias("firsts"), none.alias("rests"))
-    chosen = found.join(level.select("lang", "phrase", "id"), ["lang", "phrase"])
-    chosen = chosen.groupBy("block").agg(F.collect_list("word").alias("words"), F.collect_list("id").alias("ids"))
-    relations = _only_frequent_words(blocks, chosen)
+    level = counted.where(F.col("a") >= min_count).select("*", F.col("phrase").alias("last"), none.alias("firsts"), none.alias("rests"))
+    level = stored(level.withColumn("id", F.xxhash64(F.xxhash64("lang"), F.xxhash64("phrase"))))
+    relations = _kept(blocks, level, longer=False)
 
     levels = []
     for n_words in range(2, max_words + 1):
-        groups = _numbered(_joined(relations).groupBy("left", "right").agg(F.sum("n").alias("a")), min_count)
+        groups = _joined(relations).groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
+        groups = stored(groups.withColumn("id", F.xxhash64("left", "right")))
         contained = groups.select(F.explode(F.array_distinct(F.array("left", "right"))).alias("id"), "a").groupBy("id").agg(F.max("a").alias("longer"))
         levels.append(level.join(contained, "id", "left").withColumn("n_words", F.lit(n_words - 1)))
         if n_words < max_words:
-            chosen = _joined(relations).join(groups.drop("a"), ["left", "right"])
-            lists = [F.collect_list(c).alias(f"{c}s") for c in ("left", "right", "id")]
-            relations = _only_frequent(relations, chosen.groupBy("block").agg(*lists))
+            relations = _kept(relations, groups, longer=True)
         left = level.select(F.col("id").alias("left"), "lang", "phrase", F.concat("firsts", F.array("a")).alias("firsts"))
         right = level.select(F.col("id").alias("right"), "last", F.concat("rests", F.array("a")).alias("rests"))
         level = stored(

@@ -73,6 +73,18 @@ def hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return h ^ (h >> np.uint64(32))
 
 
+def hash_longs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64(first, second)`` of two arrays of 64-bit numbers."""
+    h = np.uint64(HASH_SEED)
+    for numbers in (first, second):
+        h = h + P5 + np.uint64(8)
+        h = _rotate(h ^ (_rotate(numbers.view(np.uint64) * P2, 31) * P1), 27) * P1 + P4
+        h = (h ^ (h >> np.uint64(33))) * P2
+        h = (h ^ (h >> np.uint64(29))) * P3
+        h = h ^ (h >> np.uint64(32))
+    return h.view(np.int64)
+
+
 def _fingerprints(texts: list[str | None], shingle_words: int) -> np.ndarray:
     words = [(t or "").encode().lower().split() for t in texts]  # of bytes: only A-Z and ASCII white space
     n_words = np.fromiter(map(len, words), np.int64, len(words))

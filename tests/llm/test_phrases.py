@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelterlake.llm import phrases
 from shelterlake.llm.phrases import collocations
+from shelterlake.llm.simhash import hash_longs
 
 SCHEMA = "doc_id long, lang string, text string, rank string"
 
@@ -52,6 +53,12 @@ def test_matches_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in out.collect()} == _brute(rows, 5, 4, 60)
 
 
+def test_hashes_equal_those_of_spark(spark):
+    numbers = [0, 1, -1, 2**63 - 1, -(2**63), 123_456_789]
+    out = spark.createDataFrame([(a, b) for a in numbers for b in numbers], "a long, b long").select("a", "b", F.xxhash64("a", "b")).toPandas()
+    assert hash_longs(out.iloc[:, 0].to_numpy(), out.iloc[:, 1].to_numpy()).tolist() == out.iloc[:, 2].tolist()
+
+
 def test_products_past_64_bits_are_exact(spark):
     a, n, l, r = 3_000_000_000_007, 9_000_000_000_000_003, 3_000_000_000_011, 3_000_000_000_013
     row = spark.createDataFrame([(2, a, n, [l], [r])], "n_words int, a long, n long, firsts array<long>, rests array<long>")
