@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,9 @@ from tokenizers import Tokenizer, models
 from shelterlake.llm.storage import read_table
 
 CHARS_AT_ONCE = 1 << 20
-WORDS_REMEMBERED = 400_000
+# Remembered words are forgotten by halves, the longest unused first, once they take about so many bytes.
+BYTES_REMEMBERED = 80 << 20
+BYTES_FOR_A_WORD = 250
 
 MARKS = ",.;:!?%$#*&|"
 # Byte-level vocabularies write visible bytes as themselves and the others as the characters from 256 on.
@@ -40,6 +43,8 @@ class Codec(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
+        self.size = 0
         parts = json.loads(definition)
         model = parts["model"]
         ending = model.get("end_of_word_suffix") or ""
@@ -90,9 +95,14 @@ class Codec(dict):
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_REMEMBERED:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        self.size += BYTES_FOR_A_WORD + len(word) + len(ids)
+        if self.size > BYTES_REMEMBERED // 2:
+            self.older, self.size = dict(self), 0
             self.clear()
-        self[word] = ids = self._encode(word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
@@ -157,15 +167,23 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of every text, encoded and decoded again.
 
     Null texts count as empty, repeated rows are encoded each, and an empty
-    table gives an empty result.
+    table gives an empty result. One text at a time is encoded, decoded and
+    digested, so that only digests leave the Python workers.
     """
-    coded = decode(encode(docs.select("doc_id", "text"), tokenizer_file), tokenizer_file)
-    return coded.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    definition = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer_file))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(definition.value)
+
+        def of(text: str | None) -> tuple[int, str, str]:
+            ids = codec.encode(text)
+            return len(ids) // 4, sha256(ids).hexdigest(), sha256(codec.decode(ids).encode()).hexdigest()
+
+        for texts in batches:
+            yield pd.DataFrame(map(of, texts), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", digests("text").alias("digests")).select("doc_id", "digests.*")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
