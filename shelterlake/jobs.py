@@ -27,7 +27,7 @@ from shelterlake.plans.warehouse_build import build_star_schema as publish_star_
 from shelterlake.plans.warehouse_build import build_warehouse as run_build
 from shelterlake.plans.warehouse_build import log_staging
 from shelterlake.session import checkpoint_path, table_path
-from shelterlake.sources.exports import load_raw_export, read_export
+from shelterlake.sources.exports import load_csv_export, load_raw_export, read_export
 from shelterlake.sources.layers import jdbc_round_trip, replace_table
 from shelterlake.streaming import jobs as streams
 
@@ -131,6 +131,15 @@ def stage_pet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def stage_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Stage a plain CSV export at ``path``, numbered in file order; replaces the raw table and ``staging.pet_features``."""
+    raw = replace_table(load_csv_export(spark, path), "raw", "raw_intakes_outcomes")
+    log.info("raw export: %s rows, %s columns", raw.count(), len(raw.columns) - 1)
+    stored = replace_table(staging.stage_rows(raw), "staging", "pet_features")
+    log_staging(raw, stored)
+    return stored
+
+
 def source_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_stays(spark, data_dir).select("row_order")
     return staging.add_source_row_ids(raw, "row_order").select("row_order", "source_row_id")

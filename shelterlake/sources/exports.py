@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from pyspark.sql.utils import AnalysisException
 
 from shelterlake.functions.text import normalize_column_name, null_missing_tokens
+from shelterlake.sources.csv_records import read_csv_records
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -82,3 +83,10 @@ def ingest_raw_export(df: DataFrame, types: StructType | None = None) -> DataFra
 def load_raw_export(spark: SparkSession, path: str, fmt: str = "parquet", types: StructType | None = None) -> DataFrame:
     """Read and ingest one export."""
     return ingest_raw_export(read_export(spark, path, fmt), types)
+
+
+def load_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read and ingest a CSV export, a file or a folder, with each record's position in ``source_row_id``."""
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"export not found: {path}")
+    return ingest_raw_export(read_csv_records(spark, path))
