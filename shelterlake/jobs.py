@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from shelterlake.modeling import features as feat
 from shelterlake.modeling import scoring, splits, train
-from shelterlake.operators import approx, dedup, history, marts, options, profiling, quality, staging
+from shelterlake.modeling.drift import request_drift as measure_drift
+from shelterlake.operators import approx, dedup, history, marts, options, outcomes, profiling, quality, registry, staging
 from shelterlake.operators import training_data, warehouse
 from shelterlake.plans.warehouse_build import build_star_schema as publish_star_schema
 from shelterlake.plans.warehouse_build import build_warehouse as run_build
-from shelterlake.plans.warehouse_build import log_staging
+from shelterlake.plans.warehouse_build import load_exports, log_staging
 from shelterlake.session import checkpoint_path, table_path
 from shelterlake.sources.exports import load_csv_export, load_raw_export, read_export
 from shelterlake.sources.layers import jdbc_round_trip, replace_table
@@ -261,7 +262,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the build; the returned table says what was written, the failure if any is in the log."""
-    report = run_build(spark, raw_stays(spark, data_dir), _warehouse_location(spark))
+    report = run_build(spark, raw_stays(spark, data_dir), _warehouse_location(spark), raise_on_failed_gate=False)
     if report.error is not None:
         spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("shelterlake").error(
             f"warehouse build stopped: {report.error}"
@@ -269,6 +270,14 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(report.rows(), "layer string, table_name string, written boolean, row_count bigint")
 
 
+def load_all_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both exports and the late outcomes into one warehouse, with unusable stays set aside; returns the monthly mart."""
+    updates = read_export(spark, table_path(data_dir, "outcome_updates"))
+    current = staging.stage_pet_features(staging.apply_outcome_updates(raw_stays(spark, data_dir), updates), "row_order")
+    stays = staging.union_exports(current, staged_legacy(spark, data_dir))
+    return load_exports(spark, stays, _warehouse_location(spark)).orderBy("outcome_year", "outcome_month", "animal_type")
+
+
 # ---------------------------------------------------------------- marts and analytics
 
 
@@ -325,6 +334,32 @@ def adoption_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.adoption_returns(staged(spark, data_dir))
 
 
+def adoption_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of adoption within each horizon, with other outcomes and animals still in care taken into account."""
+    return outcomes.adoption_chance(dedup.dedupe_keep_first(staged(spark, data_dir)))
+
+
+def update_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many open stays the late outcome updates closed, month by month."""
+    return outcomes.update_coverage(raw_stays(spark, data_dir), read_export(spark, table_path(data_dir, "outcome_updates")))
+
+
+def outcome_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between intake and outcome in the current and the older export."""
+    return outcomes.outcome_lag_by_source(union_exports(spark, data_dir))
+
+
+def animal_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest description, stays and adoptions of every animal in either export."""
+    return registry.animal_registry(union_exports(spark, data_dir))
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far valid scoring requests differ from the training table, for each model input."""
+    checked = scoring.validate_requests(read_export(spark, table_path(data_dir, "adoption_requests")))
+    return measure_drift(checked.where("is_valid"), training_stored(spark, data_dir))
+
+
 def approx_distinct_animals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_animals_by_month(staged(spark, data_dir))
 

@@ -25,27 +25,35 @@ class Check:
 
 def _flag_mismatch(flag: str, values) -> Column:
     outcome = F.col("outcome_type")
-    return F.count_if(outcome.isNotNull() & (outcome.isin(*values) != F.coalesce(F.col(flag), F.lit(False))))
+    return outcome.isNotNull() & (outcome.isin(*values) != F.coalesce(F.col(flag), F.lit(False)))
+
+
+def _row_checks() -> dict[str, Column]:
+    """The conditions of severity error that a single staged row can meet, by check name."""
+    return {
+        "animal_type is not null": F.col("animal_type").isNull(),
+        "animal_type contains only expected values": F.col("animal_type").isNotNull() & ~F.col("animal_type").isin("Dog", "Cat"),
+        "length_of_stay_days is not negative": F.col("length_of_stay_days") < 0,
+        "outcome_datetime is not earlier than intake_datetime": F.col("outcome_datetime") < F.col("intake_datetime"),
+        "is_adopted matches outcome_type": _flag_mismatch("is_adopted", ("Adoption",)),
+        "is_transferred matches outcome_type": _flag_mismatch("is_transferred", ("Transfer",)),
+        "is_died_or_euthanized matches outcome_type": _flag_mismatch("is_died_or_euthanized", ("Died", "Euthanasia")),
+    }
+
+
+def failed_checks() -> Column:
+    """The names of the error checks that a staged row fails, as an array."""
+    return F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in _row_checks().items()]))
 
 
 def staging_checks() -> list[Check]:
     """The nine staging checks, in report order."""
+    by_row = [Check(name, F.count_if(bad)) for name, bad in _row_checks().items()]
     return [
         Check("staging.pet_features has rows", F.when(F.count(F.lit(1)) > 0, 0).otherwise(1)),
-        Check("animal_type is not null", F.count_if(F.col("animal_type").isNull())),
+        by_row[0],
         Check("outcome_type is not null", F.count_if(F.col("outcome_type").isNull()), "warning", 25),
-        Check(
-            "animal_type contains only expected values",
-            F.count_if(F.col("animal_type").isNotNull() & ~F.col("animal_type").isin("Dog", "Cat")),
-        ),
-        Check("length_of_stay_days is not negative", F.count_if(F.col("length_of_stay_days") < 0)),
-        Check(
-            "outcome_datetime is not earlier than intake_datetime",
-            F.count_if(F.col("outcome_datetime") < F.col("intake_datetime")),
-        ),
-        Check("is_adopted matches outcome_type", _flag_mismatch("is_adopted", ("Adoption",))),
-        Check("is_transferred matches outcome_type", _flag_mismatch("is_transferred", ("Transfer",))),
-        Check("is_died_or_euthanized matches outcome_type", _flag_mismatch("is_died_or_euthanized", ("Died", "Euthanasia"))),
+        *by_row[1:],
     ]
 
 
@@ -109,12 +117,12 @@ FOREIGN_KEYS = (
 
 
 def check_primary_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows minus distinct non-NULL keys, per star-schema table."""
+    """Rows minus distinct non-NULL keys, per star-schema table; a fact with a ``source`` is keyed by that as well."""
     parts = [
         tables[name].agg(
             F.lit(name).alias("table_name"),
             F.lit(key).alias("key_column"),
-            (F.count(F.lit(1)) - F.count_distinct(key)).cast("bigint").alias("violations"),
+            (F.count(F.lit(1)) - F.count_distinct(key, *[c for c in ("source",) if c in tables[name].columns])).cast("bigint").alias("violations"),
         )
         for name, key in PRIMARY_KEYS
     ]

@@ -102,14 +102,14 @@ def model_features(rows: DataFrame) -> DataFrame:
 
 
 def training_dataset(staging: DataFrame) -> DataFrame:
-    """The 29-column training table: features plus the stay and four horizon labels."""
+    """The 29-column training table: features plus the stay and four horizon labels; a ``source`` column is kept in front."""
     feats = model_features(training_cohort(staging)).withColumn(
         "target_days_to_adoption", F.col("length_of_stay_days")
     )
     feats = feats.withColumns(
         {label_name(w): (F.col("target_days_to_adoption") <= w).cast("int") for w in HORIZONS}
     )
-    return feats.select(*TRAINING_COLUMNS)
+    return feats.select(*[c for c in ("source",) if c in staging.columns], *TRAINING_COLUMNS)
 
 
 def require_rows(df: DataFrame, what: str = "training cohort") -> DataFrame:

@@ -88,7 +88,7 @@ BROADCAST_BREED_ROWS = 1_000_000
 def fact_pet_outcomes(
     staging: DataFrame, animal: DataFrame, breed: DataFrame, time: DataFrame, max_breed_rows: int = BROADCAST_BREED_ROWS
 ) -> DataFrame:
-    """One row per staged row with surrogate keys from null-safe left joins."""
+    """One row per staged row with surrogate keys from null-safe left joins; a ``source`` column is kept in front."""
     a = F.broadcast(animal.select(
         "animal_key",
         F.col("animal_type").alias("_a_type"),
@@ -116,4 +116,4 @@ def fact_pet_outcomes(
         .join(b, s["breed"] == b["_b_breed"], "left")
         .join(t, (s["outcome_year"] == t["_t_y"]) & (s["outcome_month"] == t["_t_m"]) & (s["outcome_day"] == t["_t_d"]), "left")
     )
-    return joined.select(*FACT_COLUMNS)
+    return joined.select(*[c for c in ("source",) if c in staging.columns], *FACT_COLUMNS)

@@ -14,6 +14,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelterlake.operators import dedup, marts, quality, staging, training_data, warehouse
 from shelterlake.session import checkpoint_root
@@ -95,10 +96,14 @@ def stage_into_layer(raw_t: DataFrame, report: BuildReport, dedupe: bool = False
     return staged
 
 
-def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, dedupe: bool = False) -> BuildReport:
+def build_warehouse(
+    spark: SparkSession, raw: DataFrame, location: str, dedupe: bool = False, raise_on_failed_gate: bool = True
+) -> BuildReport:
     """Run every build step in order, stopping at the first failure; returns what was written.
 
-    De-duplication of staging is off by default so repeated events are kept.
+    De-duplication of staging is off by default so repeated events are kept. A
+    failed quality gate raises ``QualityGateError``, so that a scheduled build
+    ends with an error. Without ``raise_on_failed_gate`` the report holds it instead.
     """
     report = BuildReport()
     try:
@@ -128,11 +133,34 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, location: str, dedupe:
         training_data.require_rows(training)
         trained = replace_table(training, "ml", "adoption_training_data")
         report.row_counts["adoption_training_data"] = trained.count()
-    except quality.QualityGateError as exc:  # the report says what was written until then
-        report.error = exc
+    except quality.QualityGateError as exc:
+        if raise_on_failed_gate:
+            raise
+        report.error = exc  # the report says what was written until then
     return report
 
 
+def load_exports(spark: SparkSession, stays: DataFrame, location: str) -> DataFrame:
+    """Build the whole warehouse from staged ``stays`` of several sources, leaving out rows that fail a quality check.
+
+    ``staging.all_stays`` gets every row with its source and the error checks that it fails,
+    ``staging.set_aside_stays`` those that fail any. All others are loaded: into the star
+    schema, published together after its keys were checked, both marts and the training table.
+    There ``source`` and ``source_row_id`` together identify a row. Every table is replaced, so a
+    rerun, also after a stop, gives the same rows. Returns the monthly outcome mart.
+    """
+    every = replace_table(stays.withColumn("failed_checks", quality.failed_checks()), "staging", "all_stays")
+    good = F.size("failed_checks") == 0
+    replace_table(every.where(~good), "staging", "set_aside_stays")
+    for r in every.groupBy("source").agg(F.count_if(good).alias("loaded"), F.count_if(~good).alias("set_aside")).collect():
+        log.info("source %s: %s rows loaded, %s set aside", r["source"], r["loaded"], r["set_aside"])
+    loaded = every.where(good).drop("failed_checks")
+    build_star_schema(spark, loaded, location)
+    replace_table(marts.breed_adoption_summary(loaded), "mart", "breed_adoption_summary")
+    replace_table(training_data.require_rows(training_data.training_dataset(loaded)), "ml", "adoption_training_data")
+    return replace_table(marts.outcome_summary(loaded), "mart", "pet_outcome_summary")
+
+
 def merge_outcome_updates(spark: SparkSession, updates: DataFrame) -> DataFrame:
     """Fold outcome updates into the stored warehouse: keep every update seen so far,
     re-stage the raw export with the latest update per stay, and replace staging.
