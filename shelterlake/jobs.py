@@ -96,15 +96,19 @@ def _digest(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def _data_key(spark: SparkSession, data_dir: str) -> str:
-    """Changes with the folder and with the files of the current export: their names, sizes and times."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "shelter_stays"))
+def _folder(data_dir: str) -> str:
+    return os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+
+
+def _data_key(spark: SparkSession, data_dir: str, table: str = "shelter_stays") -> str:
+    """Changes with the folder and with the files of a table, by default the current export: their names, sizes and times."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
     found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(place, True)
     files = []
     while found.hasNext():
         f = found.next()
         files.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
-    return _digest(os.path.abspath(data_dir) if "://" not in data_dir else data_dir, *sorted(files))
+    return _digest(_folder(data_dir), *sorted(files))
 
 
 def star_plan(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -646,8 +650,14 @@ def score_animals_in_care(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _stream_paths(spark: SparkSession, name: str, data_dir: str, version: str = "") -> tuple[str, str]:
-    base = checkpoint_path(spark, "streams", name, _digest(_data_key(spark, data_dir), version))
+def _stream_paths(spark: SparkSession, name: str, data_dir: str, table: str, version: str = "") -> tuple[str, str]:
+    """Output and checkpoint of a stream over ``table``.
+
+    A folder of part files keeps them while it grows, so that the next run reads only new files. A
+    table of one file can only change by being replaced, which starts anew.
+    """
+    key = _folder(data_dir) if streams.is_folder(spark, data_dir, table) else _data_key(spark, data_dir, table)
+    base = checkpoint_path(spark, "streams", name, _digest(key, version))
     return f"{base}/output", f"{base}/checkpoint"
 
 
@@ -656,21 +666,21 @@ def _stream_schema(spark: SparkSession, data_dir: str, table: str):
 
 
 def stream_ingest_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ckpt = _stream_paths(spark, "ingest_stays", data_dir)
+    sink, ckpt = _stream_paths(spark, "ingest_stays", data_dir, "shelter_stays")
     lines = streams.read_table_stream(spark, data_dir, "shelter_stays", _stream_schema(spark, data_dir, "shelter_stays"))
     streams.start_ingest_stays(lines, sink, ckpt).awaitTermination()
     return spark.read.parquet(sink)
 
 
 def stream_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ckpt = _stream_paths(spark, "outcome_summary", data_dir)
+    sink, ckpt = _stream_paths(spark, "outcome_summary", data_dir, "shelter_stays")
     lines = streams.read_table_stream(spark, data_dir, "shelter_stays", _stream_schema(spark, data_dir, "shelter_stays"))
     streams.start_outcome_summary(lines, sink, ckpt).awaitTermination()
     return spark.read.parquet(sink).orderBy("outcome_year", "outcome_month", "animal_type")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, ckpt = _stream_paths(spark, "score_requests", data_dir, MODEL_VERSION)
+    sink, ckpt = _stream_paths(spark, "score_requests", data_dir, "adoption_requests", MODEL_VERSION)
     _, models = classifiers(spark, data_dir)
     requests = streams.read_table_stream(spark, data_dir, "adoption_requests", _stream_schema(spark, data_dir, "adoption_requests"))
     streams.start_score_requests(requests, models, sink, ckpt).awaitTermination()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelterlake.functions.taxonomy import binary_sex, primary_breed
+from shelterlake.operators.quantiles import exact_quantiles
 
 HISTOGRAM_BINS = 50
 TOP_K = 10
@@ -53,22 +54,21 @@ def first_rows(raw: DataFrame, n: int = 5, order_col: str = "row_order") -> Data
     return raw.orderBy(order_col).limit(n)
 
 
-def _linear_quantiles(values, probs):
-    return F.percentile(values, list(probs))
-
-
 def describe_adopted_stay(raw: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (linear interpolation) and max of adopted stays."""
     v = F.col("time_in_shelter_days")
-    stays = adopted_rows(raw).where(v.isNotNull())
-    return stays.agg(
+    stays = adopted_rows(raw).where(v.isNotNull()).select(F.lit(0).alias("all"), v.alias("time_in_shelter_days"))
+    figures = stays.agg(
         F.count(v).cast("bigint").alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        _linear_quantiles(v, (0.25, 0.5, 0.75)).alias("_q"),
         F.max(v).alias("max"),
-    ).select(
+        F.lit(0).alias("all"),
+    )
+    quartiles = exact_quantiles(stays, "all", "time_in_shelter_days", (0.25, 0.5, 0.75)).withColumnRenamed("quantiles", "_q")
+    # One row on either side.
+    return figures.join(quartiles, "all", "left").select(
         "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
@@ -154,11 +154,11 @@ def notebook_value_counts(raw: DataFrame, top: int = TOP_K) -> DataFrame:
 
 def median_stay_by_type(raw: DataFrame) -> DataFrame:
     """Exact median adopted stay for dogs and for cats."""
-    v = F.col("time_in_shelter_days")
+    rows = model_rows(raw)
+    medians = exact_quantiles(rows, "animal_type", "time_in_shelter_days", [0.5])
     return (
-        model_rows(raw)
-        .groupBy("animal_type")
-        .agg(F.percentile(v, 0.5).alias("median_days"))
+        rows.select("animal_type").distinct().join(medians, "animal_type", "left")
+        .select("animal_type", F.col("quantiles")[0].alias("median_days"))
         .orderBy("animal_type")
     )
 
@@ -167,7 +167,7 @@ def stay_box_stats(raw: DataFrame) -> DataFrame:
     """Per species: quartiles, whiskers within 1.5 IQR, outlier count and value count."""
     v = F.col("time_in_shelter_days")
     stays = model_rows(raw).where(v.isNotNull()).select("animal_type", v.alias("v"))
-    quart = stays.groupBy("animal_type").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q")).select(
+    quart = exact_quantiles(stays, "animal_type", "v", (0.25, 0.5, 0.75)).withColumnRenamed("quantiles", "q").select(
         "animal_type",
         F.col("q")[0].alias("q1"),
         F.col("q")[1].alias("median"),
