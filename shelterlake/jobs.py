@@ -26,7 +26,7 @@ from shelterlake.operators import approx, dedup, history, marts, options, outcom
 from shelterlake.operators import training_data, warehouse
 from shelterlake.plans.warehouse_build import build_star_schema as publish_star_schema
 from shelterlake.plans.warehouse_build import build_warehouse as run_build
-from shelterlake.plans.warehouse_build import load_exports, log_staging
+from shelterlake.plans.warehouse_build import load_exports, log_staging, restore_earlier_version
 from shelterlake.session import checkpoint_path, table_path
 from shelterlake.sources.exports import load_csv_export, load_raw_export, read_export
 from shelterlake.sources.layers import jdbc_round_trip, replace_table
@@ -274,11 +274,20 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(report.rows(), "layer string, table_name string, written boolean, row_count bigint")
 
 
+def _staged_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    updates = read_export(spark, table_path(data_dir, "outcome_updates"))
+    return staging.stage_pet_features(staging.apply_outcome_updates(raw_stays(spark, data_dir), updates), "row_order")
+
+
+def restore_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema of the export, then with late outcomes, then of the older export by mistake, and return to the second."""
+    versions = [staged_stored(spark, data_dir), _staged_with_updates(spark, data_dir), staged_legacy(spark, data_dir)]
+    return restore_earlier_version(spark, versions, _warehouse_location(spark))
+
+
 def load_all_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both exports and the late outcomes into one warehouse, with unusable stays set aside; returns the monthly mart."""
-    updates = read_export(spark, table_path(data_dir, "outcome_updates"))
-    current = staging.stage_pet_features(staging.apply_outcome_updates(raw_stays(spark, data_dir), updates), "row_order")
-    stays = staging.union_exports(current, staged_legacy(spark, data_dir))
+    stays = staging.union_exports(_staged_with_updates(spark, data_dir), staged_legacy(spark, data_dir))
     return load_exports(spark, stays, _warehouse_location(spark)).orderBy("outcome_year", "outcome_month", "animal_type")
 
 

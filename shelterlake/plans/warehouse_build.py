@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from shelterlake.operators import dedup, marts, quality, staging, training_data, warehouse
 from shelterlake.session import checkpoint_root
-from shelterlake.sources.layers import replace_table, repoint, write_versioned
+from shelterlake.sources.layers import replace_table
+from shelterlake.sources.together import TableGroup
 
 log = logging.getLogger("shelterlake.build")
 
@@ -54,25 +55,48 @@ class BuildReport:
         ]
 
 
-def build_star_schema(spark: SparkSession, staged: DataFrame, location: str) -> dict[str, DataFrame]:
-    """Write the dimensions and fact to new folders, check all keys, then publish the four together."""
-    animal = warehouse.dim_animal(staged)
-    breed = warehouse.dim_breed(staged)
-    time = warehouse.dim_time(staged)
-    paths = write_versioned({"dim_animal": animal, "dim_breed": breed, "dim_time": time}, "mart", location)
-    dims = {name: spark.read.parquet(path) for name, path in paths.items()}
-    fact = warehouse.fact_pet_outcomes(staged, dims["dim_animal"], dims["dim_breed"], dims["dim_time"])
-    paths.update(write_versioned({"fact_pet_outcomes": fact}, "mart", location))
-    written = {name: spark.read.parquet(path) for name, path in paths.items()}
+def star_schema(spark: SparkSession, location: str) -> TableGroup:
+    """The four star-schema tables, which are only ever published together."""
+    return TableGroup(spark, "mart", "star_schema", location)
+
+
+def build_star_schema(spark: SparkSession, staged: DataFrame, location: str, group: TableGroup | None = None) -> dict[str, DataFrame]:
+    """Write the dimensions and fact as a new version, check all keys, then publish the four in one step."""
+    group = group or star_schema(spark, location)
+    folder = group.begin()
+    dims = {"dim_animal": warehouse.dim_animal(staged), "dim_breed": warehouse.dim_breed(staged), "dim_time": warehouse.dim_time(staged)}
+    written = group.write(folder, dims)
+    written |= group.write(folder, {"fact_pet_outcomes": warehouse.fact_pet_outcomes(staged, *written.values())})
     pk = quality.check_primary_keys(spark, written).collect()
     fk = quality.check_foreign_keys(spark, written).collect()
     bad = [r for r in pk + fk if r["violations"]]
     if bad:
         raise StarSchemaKeyError(f"star schema key violations: {bad}")
-    repoint(spark, "mart", paths)
+    group.publish(folder, written)
     return written
 
 
+def restore_earlier_version(spark: SparkSession, versions: list[DataFrame], location: str, keep: int = 2) -> DataFrame:
+    """Publish a star schema over each of the staged ``versions`` in turn, then return to the last but one.
+
+    After each publication the ``keep`` latest versions stay stored and older ones are removed.
+    Returns ``(version, table_name, state, row_count)``: ``current`` is what readers
+    see, ``kept`` is stored, ``removed`` isn't any more.
+    """
+    group, published = star_schema(spark, location), []
+    for staged in versions:
+        tables = build_star_schema(spark, staged, location, group)
+        published.append((group.made[-1], tables))
+        group.keep_latest(keep)
+    restored, tables = published[-2]
+    group.publish(restored, tables)
+    rows = []
+    for number, (folder, tables) in enumerate(published, 1):
+        state = "current" if folder == restored else "kept" if folder in group.made else "removed"
+        rows += [(number, name, state, None if state == "removed" else df.count()) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "version int, table_name string, state string, row_count long")
+
+
 def log_staging(raw: DataFrame, staged: DataFrame) -> tuple[list, dict]:
     """Log and return the lines per species before and after the filter, and the duplicates in staging."""
     audit = staging.scope_filter_audit(raw).collect()

@@ -51,13 +51,20 @@ def repoint(spark: SparkSession, layer: str, paths: dict[str, str]) -> None:
 
 
 def _location(spark: SparkSession, layer: str, name: str) -> str | None:
-    if not spark.catalog.tableExists(f"{layer}.{name}"):
+    if not spark.catalog.tableExists(f"{layer}.{name}") or spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW":
         return None
     return spark.sql(f"DESCRIBE FORMATTED `{layer}`.`{name}`").where("col_name = 'Location'").first()["data_type"]
 
 
+def drop_table(spark: SparkSession, layer: str, name: str) -> None:
+    """Take ``layer.name``, a table or a view, out of the catalog, if it is there; stored files stay."""
+    if spark.catalog.tableExists(f"{layer}.{name}"):
+        kind = "VIEW" if spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} `{layer}`.`{name}`")
+
+
 def _register(spark: SparkSession, layer: str, name: str, path: str | None) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    drop_table(spark, layer, name)
     if path is not None:
         spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
 

@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from shelterlake import jobs
 from shelterlake.operators.staging import add_source_row_ids
 from shelterlake.plans.warehouse_build import BUILD_TABLES, build_warehouse
-from shelterlake.sources.layers import replace_table, repoint, write_versioned
+from shelterlake.sources.layers import drop_table, replace_table, repoint, write_versioned
+from shelterlake.sources.together import TableGroup
 
 
 @pytest.mark.parametrize("job, table", [
@@ -26,7 +27,7 @@ from shelterlake.sources.layers import replace_table, repoint, write_versioned
     ("build_training_dataset", "ml.adoption_training_data"),
 ])
 def test_job_stores_the_rows_it_returns(spark, sf_small, job, table):
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_table(spark, *table.split("."))
     result = getattr(jobs, job)(spark, sf_small)
     stored = spark.table(table)
     assert stored.columns == result.columns
@@ -52,3 +53,36 @@ def test_build_writes_every_table_again_and_again(spark, sf_small):
     assert counts[0] == counts[1]
     assert set(counts[0]) == {name for _, name in BUILD_TABLES}
     assert spark.table("mart.fact_pet_outcomes").count() == counts[0]["fact_pet_outcomes"]
+
+
+def test_tables_of_a_group_change_in_one_step(spark, monkeypatch):
+    group = TableGroup(spark, "grouped", "both", spark.conf.get("spark.sql.warehouse.dir") + "/group")
+    seen = lambda: (spark.table("grouped.first").columns, spark.table("grouped.first").count(), spark.table("grouped.second").count())
+    versions = []
+    for n in (3, 5, 7):
+        folder = group.begin()
+        versions.append((folder, group.write(folder, {"first": spark.range(n), "second": spark.range(2 * n).selectExpr("id", "'x' as text")})))
+        if n > 3:
+            assert seen() == (["id"], before, 2 * before)  # written, but not published
+        group.publish(*versions[-1])
+        group.keep_latest(2)
+        before = n
+        assert seen() == (["id"], n, 2 * n)
+    assert group.made == [v[0] for v in versions[1:]] and not os.path.exists(versions[0][0].removeprefix("file:"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    # Everything after the one change in the catalog may fail without mixing versions.
+    monkeypatch.setattr(TableGroup, "_shows", stop)
+    with pytest.raises(KeyboardInterrupt):
+        group.publish(*versions[1])
+    assert seen() == (["id"], 5, 10)
+
+
+def test_restored_star_schema_is_the_one_before_the_mistake(spark, sf_small):
+    out = {(r["version"], r["table_name"]): (r["state"], r["row_count"]) for r in jobs.restore_warehouse(spark, sf_small).collect()}
+    assert len(out) == 12 and [out[v, "dim_time"][0] for v in (1, 2, 3)] == ["removed", "current", "kept"]
+    merged = jobs.merge_outcome_updates(spark, sf_small)
+    assert out[2, "fact_pet_outcomes"][1] == spark.table("mart.fact_pet_outcomes").count() == merged.count()
+    assert out[2, "dim_breed"][1] == spark.table("mart.dim_breed").count() and out[1, "dim_breed"][1] is None
