@@ -97,7 +97,7 @@ def read_csv_records(spark: SparkSession, path: str, id_col: str = "source_row_i
     headers = [r["record"] for r in placed.where(is_header).select("record").distinct().limit(2).collect()]
     if len(headers) != 1:
         raise ValueError(f"{path}: {'files have different headers' if headers else 'no header'}")
-    names = next(csv.reader([headers[0].removeprefix("﻿").removesuffix("\r")]))
+    names = next(csv.reader([headers[0].removeprefix("\ufeff").removesuffix("\r")]))
     record = F.regexp_replace("record", "\r$", "") if headers[0].endswith("\r") else F.col("record")
     options = {"escape": '"', "multiLine": "true"}
     position = F.col("offset") + F.col("number") + 1 - F.col("headers")

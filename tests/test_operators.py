@@ -152,7 +152,8 @@ def test_union_keeps_every_row(spark, sf_small):
 def test_warehouse_build_reports_and_stops_at_the_gate(spark, sf_small):
     from shelterlake.plans.warehouse_build import build_warehouse, merge_outcome_updates
 
-    report = build_warehouse(spark, jobs.raw_stays(spark, sf_small), spark.conf.get("spark.sql.warehouse.dir") + "/v")
+    location = spark.conf.get("spark.sql.warehouse.dir") + "/v"
+    report = build_warehouse(spark, jobs.raw_stays(spark, sf_small), location, raise_on_failed_gate=False)
     written = {name for _, name, done, _ in report.rows() if done}
     failed = [c["check_name"] for c in report.checks if c["status"] == "FAIL"]
     if failed:
