@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 
-N_PAGES = 400
+N_PAGES = 600
 
 # Opening and closing tags around an article, as common site software writes them.
 WRAPPERS = (
@@ -23,6 +23,21 @@ WRAPPERS = (
     ("<div class='wrapper'>", "</div>"),
     ("", ""),
 )
+# Names that site software gives to reader comments, and layouts of them; {c} is such a name.
+COMMENT_NAMES = (
+    "comment comments commentlist commenters disqus thread discussion discuss reply replies respond response responses reactions "
+    "feedback talkback guestbook opinions remarks conversation"
+).split()
+COMMENTS = (
+    "<section id='{c}'><h2>{w}</h2><div class='{c}'><b>{w}</b><p>{s} {s}</p></div><div class='{c}'><p>{s}</p></div></section>",
+    "<div id='{c}'><p>{s}</p><p>{s} {s}</p></div>",
+    "<div class='{c}'>{s}</div><div class='{c}'>{s} {s}</div>",
+    "<div class='{c}'><p>{s} {s} {s}</p></div>",
+    "<h3>{w}</h3><ol class='{c}'><li><span>{w}</span><p>{s}</p></li><li><span>{w}</span><p>{s} {s}</p></li></ol>",
+    "<div id='{c}-{c}'><article class='{c}'><header>{w}</header><p>{s} {s}</p><footer><a href='/r'>{w}</a></footer></article></div>",
+    "<table class='{c}'><tr><td><b>{w}</b><br>{w}</td><td><p>{s}</p><p>{s}</p></td></tr></table>",
+    "<ul id='{c}'><li class='{c}'>{s}<ul><li class='{c}'>{s}</li></ul></li></ul>",
+)
 # What surrounds articles: {s} is a sentence, {w} a word or two, {l} a list of links.
 BEFORE = (
     "<nav><ul>{l}</ul></nav>",
@@ -42,7 +57,6 @@ AFTER = (
     "<div id='footer'>{s} <a href='/p'>{w}</a></div>",
     "<aside><h3>{w}</h3><p>{s}</p><ul>{l}</ul></aside>",
     "<div class='sidebar'><h4>{w}</h4><ul>{l}</ul><p>{s}</p></div>",
-    "<section id='comments'><h2>{w}</h2><div class='comment'><b>{w}</b><p>{s} {s}</p></div><div class='comment'><p>{s}</p></div></section>",
     "<div class='related'><h3>{w}</h3><ul>{l}</ul></div>",
     "<div class='share'><a href='/t'>{w}</a> <a href='/f'>{w}</a></div>",
     "<form class='newsletter'><p>{s}</p><input name='mail'><button>{w}</button></form>",
@@ -59,7 +73,7 @@ def _words(rnd: random.Random, n: int) -> str:
 def _fill(rnd: random.Random, template: str) -> str:
     while "{" in template:
         links = "".join(f"<li><a href='/{i}'>{_words(rnd, rnd.randint(1, 3))}</a></li>" for i in range(rnd.randint(2, 6)))
-        for mark, text in (("{s}", _sentence(rnd)), ("{w}", _words(rnd, rnd.randint(1, 3))), ("{l}", links)):
+        for mark, text in (("{s}", _sentence(rnd)), ("{w}", _words(rnd, rnd.randint(1, 3))), ("{l}", links), ("{c}", rnd.choice(COMMENT_NAMES))):
             template = template.replace(mark, text, 1)
     return template
 
@@ -102,5 +116,10 @@ def labelled_pages(n: int = N_PAGES, seed: int = 11) -> list[str]:
         opening, closing = rnd.choice(WRAPPERS)
         before = [_fill(rnd, t) for t in rnd.sample(BEFORE, rnd.randint(0, 4))]
         after = [_fill(rnd, t) for t in rnd.sample(AFTER, rnd.randint(0, 4))]
-        pages.append(f"<html><head><title>{_words(rnd, 4)}</title></head><body>{''.join(before)}{opening}{_article(rnd)}{closing}{''.join(after)}</body></html>")
+        article = _article(rnd)
+        if (where := rnd.random()) < 0.4:
+            after.insert(rnd.randint(0, len(after)), _fill(rnd, rnd.choice(COMMENTS)))
+        elif where < 0.8:
+            article += _fill(rnd, rnd.choice(COMMENTS))
+        pages.append(f"<html><head><title>{_words(rnd, 4)}</title></head><body>{''.join(before)}{opening}{article}{closing}{''.join(after)}</body></html>")
     return pages

@@ -19,10 +19,14 @@ from shelterlake.llm.storage import read_table
 UNSEEN = frozenset("script style template noscript head title svg math iframe object select option textarea button".split())
 IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that can stand inside a sentence, seen or unseen: they don't end its block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym audio b bdi bdo big br button canvas cite code data del dfn em embed font i iframe img input ins kbd label link map "
+    "mark math meta meter nobr noscript object output picture progress q rp rt ruby s samp script select small source span strike strong "
+    "style sub sup svg template textarea time track tt u var video wbr".split()
 )
+# Elements nested deeper than this stand beside each other, as in browsers.
+MAX_DEPTH = 512
 # Elements that a new one of the same group ends, up to the nearest element that may hold both.
 ENDS = {
     **dict.fromkeys("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split(), {"p"}),
@@ -51,7 +55,7 @@ class _Open:
 
 @dataclass
 class BlockReader(HTMLParser):
-    """Reads a page's blocks in page order; markup errors never stop it."""
+    """Reads a page's blocks in page order, the whole page being fed at once; markup errors never stop it."""
 
     blocks: list[Block] = field(default_factory=list)
 
@@ -61,6 +65,22 @@ class BlockReader(HTMLParser):
         self.words: list[str] = []
         self.linked = self.unseen = 0
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Markup such as ``<![x y>`` counts as a comment, as in browsers."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end takes the rest of the page."""
+        end = self.rawdata.find("-->", i + 2)
+        return len(self.rawdata) if end < 0 else end + 3
+
+    def parse_starttag(self, i: int) -> int:
+        """A tag without an end takes the rest of the page."""
+        return len(self.rawdata) if i > self.rawdata.rfind(">") else super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        return len(self.rawdata) if i > self.rawdata.rfind(">") else super().parse_endtag(i)
+
     def finish_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
@@ -76,17 +96,19 @@ class BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self.leave_head()
-        if tag not in INLINE:
+        if tag not in INLINE and not self.unseen:
             self.finish_block()
         if tag == "br":
             self.words.append(" ")
         if tag in VOID:
             return
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in ENDS.get(tag, ()):
+        for i in range(len(self.open) - 1 if tag in ENDS else 0, 0, -1):
+            if self.open[i].tag in ENDS[tag]:
                 self.close_from(i)
-            elif self.open[i].tag in HOLDERS:
+            elif self.open[i].tag in HOLDERS or self.open[i].tag in UNSEEN:
                 break
+        if len(self.open) > MAX_DEPTH:
+            self.close_from(MAX_DEPTH)
         named = dict(attrs)
         names = re.findall("[a-z]+", " ".join(named.get(a) or "" for a in ("class", "id", "role")).lower())
         above = self.open[-1]
@@ -99,13 +121,15 @@ class BlockReader(HTMLParser):
         del self.open[i:]
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and not self.unseen:
             self.finish_block()
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
+                if tag not in INLINE and not any(e.tag in UNSEEN for e in self.open[1 : i + 1]):
+                    self.finish_block()
                 self.close_from(i)
                 return
-            if tag in INLINE and self.open[i].tag not in INLINE:
+            if tag in INLINE and tag not in UNSEEN and self.open[i].tag not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
