@@ -92,6 +92,16 @@ def test_finds_lines_that_are_similar_by_edits_alone(spark):
     assert {case: found[case] for case in least if found[case] < 100 * least[case]} == {}, found
 
 
+def test_finds_long_lines_that_are_alike_in_their_middle(spark):
+    """Both ends differ, so that only the parts between them are equal."""
+    rnd = random.Random(7)
+    words = [_word(rnd) for _ in range(200)]
+    ends = lambda: [_word(rnd) if at % 5 == 0 and (at < 20 or at >= 180) else word for at, word in enumerate(words)]
+    rows = [(1, " ".join(words), None, None), (2, " ".join(ends()), None, None), (3, " ".join(_word(rnd) for _ in range(200)), None, None)]
+    out = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [r["text"] for r in out] == [rows[0][1], "", rows[2][1]]
+
+
 def test_typo_in_a_short_line(spark):
     rows = [(1, "Read the whole article here", None, None), (2, "Read the whole artcle here", None, None), (3, "Read the whole menu here", None, None)]
     out = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
