@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from shelterlake import jobs
 from shelterlake.modeling import train
+from shelterlake.modeling.features import CATEGORICAL, NUMERIC
 from shelterlake.modeling.scoring import request_features, score_requests, validate_requests
 from shelterlake.operators import options
 from shelterlake.operators.marts import outcome_summary
@@ -57,6 +59,36 @@ def test_classifier_beats_chance_and_reloads(spark, sf_mid):
     assert _rows(a) == _rows(b)
 
 
+def test_horizons_are_planned_one_at_a_time(spark, monkeypatch):
+    """Their plans together would fill the memory of Spark's driver; nor may a later plan repeat that of the split."""
+    days = F.col("id") % 70
+    rows = spark.range(60).select(
+        F.col("id").alias("source_row_id"), *[F.lit("a").alias(c) for c in CATEGORICAL], *[F.lit(1).alias(c) for c in NUMERIC],
+        *[(days <= w).cast("int").alias(f"target_adopted_within_{w}_days") for w in (7, 14)],
+    )
+    active, most, plans = [], [], []
+    split, stages = train.assign_split, train.feature_stages
+
+    def watched_split(*args, **kwargs):
+        active.append(1)
+        most.append(len(active))
+        time.sleep(0.5)
+        try:
+            return split(*args, **kwargs)
+        finally:
+            active.pop()
+
+    def watched_stages(df):
+        plans.append(df._jdf.queryExecution().analyzed().toString())
+        return stages(df)
+
+    monkeypatch.setattr(train, "assign_split", watched_split)
+    monkeypatch.setattr(train, "feature_stages", watched_stages)
+    results, _ = train.train_adoption_classifiers(rows, None, train.BoostingParams(max_iter=1), windows=(7, 14))
+    assert [(r["train_rows"], r["test_rows"]) for r in results.collect()] == [(48, 12)] * 2
+    assert max(most) == 1 and not any("Window" in p for p in plans)
+
+
 def test_regressor_metrics_are_consistent(spark, sf_small):
     metrics, model = train.train_days_regressor(jobs.training_stored(spark, sf_small), None, QUICK)
     m = metrics.first()
