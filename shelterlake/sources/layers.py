@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelterlake.session import compiled_methods
+
 JDBC_BATCH_ROWS = 5_000
 
 
@@ -32,7 +34,8 @@ def write_versioned(tables: dict[str, DataFrame], layer: str, location: str) ->
     paths = {}
     for name, df in tables.items():
         path = f"{location.rstrip('/')}/{layer}/{name}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
+        with compiled_methods(df.sparkSession):
+            df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 

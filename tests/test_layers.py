@@ -6,10 +6,12 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from shelterlake import jobs
 from shelterlake.operators.staging import add_source_row_ids
 from shelterlake.plans.warehouse_build import BUILD_TABLES, build_warehouse
+from shelterlake.session import COMPILED_BYTES, METHOD_LIMIT
 from shelterlake.sources.layers import drop_table, replace_table, repoint, write_versioned
 from shelterlake.sources.together import TableGroup
 
@@ -86,3 +88,17 @@ def test_restored_star_schema_is_the_one_before_the_mistake(spark, sf_small):
     merged = jobs.merge_outcome_updates(spark, sf_small)
     assert out[2, "fact_pet_outcomes"][1] == spark.table("mart.fact_pet_outcomes").count() == merged.count()
     assert out[2, "dim_breed"][1] == spark.table("mart.dim_breed").count() and out[1, "dim_breed"][1] is None
+
+
+def test_tables_are_written_with_methods_that_the_jvm_compiles(spark, monkeypatch):
+    limits, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        limits.append(spark.conf.get(METHOD_LIMIT))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(METHOD_LIMIT)
+    assert replace_table(spark.range(3), "staging", "numbers").count() == 3
+    assert limits == [str(COMPILED_BYTES)] and spark.conf.get(METHOD_LIMIT) == before
+    drop_table(spark, "staging", "numbers")
