@@ -102,3 +102,10 @@ def test_tables_are_written_with_methods_that_the_jvm_compiles(spark, monkeypatc
     assert replace_table(spark.range(3), "staging", "numbers").count() == 3
     assert limits == [str(COMPILED_BYTES)] and spark.conf.get(METHOD_LIMIT) == before
     drop_table(spark, "staging", "numbers")
+
+
+def test_star_schemas_are_built_without_staging_an_export_again(spark, sf_small, monkeypatch):
+    read = []
+    monkeypatch.setattr(jobs, "restore_earlier_version", lambda spark, versions, location: read.extend(f for v in versions for f in v.inputFiles()))
+    jobs.restore_warehouse(spark, sf_small)
+    assert read and not [f for f in read if sf_small in f]
