@@ -102,6 +102,18 @@ def test_finds_long_lines_that_are_alike_in_their_middle(spark):
     assert [r["text"] for r in out] == [rows[0][1], "", rows[2][1]]
 
 
+def test_finds_long_lines_whose_equal_words_are_shifted_at_both_ends(spark):
+    """Words are added and left out near both ends, so that no equal run has the same distance from either end."""
+    rnd = random.Random(9)
+    rows = []
+    for n in (30, 60, 120, 400):
+        words = [_word(rnd) for _ in range(n)]
+        for other in ([_word(rnd), *words, _word(rnd)], words[2:-2], [*words[:3], _word(rnd), *words[3:-3], _word(rnd), *words[-3:]]):
+            rows.append((len(rows), " ".join(words) + "\n" + " ".join(other), None, None))
+    out = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [r["text"] for r in out] == [row[1].split("\n")[0] if row[0] % 3 == 0 else "" for row in rows]
+
+
 def test_typo_in_a_short_line(spark):
     rows = [(1, "Read the whole article here", None, None), (2, "Read the whole artcle here", None, None), (3, "Read the whole menu here", None, None)]
     out = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
